@@ -15,3 +15,11 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the package's worker-side functions (the Pandas cogroup scorers) by
+# value, so Python workers need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -118,3 +118,148 @@ def similar_items_top10(spark: SparkSession, base: str) -> DataFrame:
 def field_aware_similar_items(spark: SparkSession, base: str) -> DataFrame:
     """Similarity to the seed with one token per genre, director and actor value."""
     return content.field_aware_similar_items(Tables(spark, base).movies())
+
+
+# -- published factor snapshot ------------------------------------------------------
+
+def _factor_model(spark: SparkSession, base: str):
+    from reelrank.operators.factors import FactorModel
+
+    t = Tables(spark, base)
+    return FactorModel(t.user_factors(), t.item_factors())
+
+
+def _holdout(spark: SparkSession, base: str):
+    from reelrank.plans.evaluation import HoldoutData
+
+    return HoldoutData(Tables(spark, base).ratings())
+
+
+def fixed_model_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Holdout ratings scored by the published factors; unknown users or movies dropped."""
+    return _factor_model(spark, base).predict(_holdout(spark, base).test)
+
+
+def fixed_model_rmse(spark: SparkSession, base: str) -> DataFrame:
+    """(n, rmse) of the published factors on the holdout rows they can score."""
+    from reelrank.operators.metrics import rmse
+
+    return rmse(fixed_model_predictions(spark, base))
+
+
+def fixed_model_top10_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Each factored user's ten best movies under the published factors."""
+    from reelrank.plans.fixed_model import candidates
+
+    return candidates(_factor_model(spark, base), 10)
+
+
+def fixed_model_top5_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Each factored user's five best movies with title and genres."""
+    from reelrank.plans.fixed_model import top_recommendations
+
+    return top_recommendations(_factor_model(spark, base), Tables(spark, base).movies(), 5)
+
+
+def fixed_model_top5_exclude_seen(spark: SparkSession, base: str) -> DataFrame:
+    """Top five movies per user that the user has not rated in train."""
+    from reelrank.plans.fixed_model import top_recommendations
+
+    train = _holdout(spark, base).train
+    return top_recommendations(_factor_model(spark, base), Tables(spark, base).movies(), 5,
+                               seen=train.select("user_id", "movie_id"))
+
+
+def candidate_score_range(spark: SparkSession, base: str) -> DataFrame:
+    """Global min and max cf_score over all users' hybrid candidates."""
+    from reelrank.operators.hybrid import score_range
+
+    return score_range(fixed_model_top10_candidates(spark, base))
+
+
+def scaled_candidate_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Candidates with cf_norm, min-max scaled with global bounds."""
+    from reelrank.operators.hybrid import min_max_scale
+    from reelrank.session import materialize
+
+    cands = materialize(fixed_model_top10_candidates(spark, base))
+    return min_max_scale(cands).select("user_id", "movie_id", "cf_score", "cf_norm")
+
+
+def candidate_content_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Each candidate's similarity to the seed movie, 0.0 when it has none."""
+    from reelrank.operators.hybrid import with_content_score
+
+    sims = content.seed_cosine_scores(Tables(spark, base).movies())
+    return with_content_score(fixed_model_top10_candidates(spark, base), sims).select(
+        "user_id", "movie_id", "content_score"
+    )
+
+
+def fixed_model_hybrid_top10(spark: SparkSession, base: str) -> DataFrame:
+    """Ten candidates per user blended 70/30 with similarity to the seed movie."""
+    from reelrank.plans.fixed_model import hybrid_top
+
+    return hybrid_top(_factor_model(spark, base), Tables(spark, base).movies())
+
+
+def recommendation_hits(spark: SparkSession, base: str) -> DataFrame:
+    """Top-five recommendations that are relevant in the holdout, with their rank."""
+    from reelrank.operators.metrics import hits
+
+    recs = _factor_model(spark, base).recommend(5)
+    return hits(recs, _holdout(spark, base).relevant).select("user_id", "movie_id", "rank")
+
+
+def fixed_model_ranking_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Micro precision, recall and F1 of the published factors' top five."""
+    from reelrank.operators.metrics import ranking_metrics
+
+    return ranking_metrics(_factor_model(spark, base).recommend(5), _holdout(spark, base).relevant)
+
+
+def fixed_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """RMSE, precision, recall and F1 of the published factors, with the counts."""
+    from reelrank.plans.fixed_model import evaluate
+
+    return evaluate(_factor_model(spark, base), _holdout(spark, base))
+
+
+def fixed_model_metrics_table(spark: SparkSession, base: str) -> DataFrame:
+    """The four metrics of the published factors as (metric, value) rows."""
+    from reelrank.operators.metrics import metrics_table
+
+    return metrics_table(fixed_model_evaluation(spark, base))
+
+
+def hybrid_weight_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Ranking quality of the top five as the hybrid's cf weight goes from 0 to 1."""
+    from reelrank.plans.fixed_model import candidates, hybrid_scored, weight_sweep
+    from reelrank.session import materialize
+
+    cands = materialize(candidates(_factor_model(spark, base), 10))
+    scored = hybrid_scored(cands, Tables(spark, base).movies())
+    weights = [round(0.1 * i, 1) for i in range(11)]
+    return weight_sweep(scored, _holdout(spark, base).relevant, weights, 5)
+
+
+def dataset_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Row counts through the evaluation flow, in one row."""
+    from reelrank.operators.metrics import ranking_counts
+
+    t = Tables(spark, base)
+    data = _holdout(spark, base)
+    counts = ranking_counts(_factor_model(spark, base).recommend(5), data.relevant)
+
+    def n(df):
+        return df.select(F.count(F.lit(1))).scalar()
+
+    return counts.select(
+        n(cleaning.latest_movies(t.movies())).alias("movies"),
+        n(data.clean).alias("clean_ratings"),
+        n(data.train).alias("train"),
+        n(data.test).alias("test"),
+        F.col("relevant").cast("bigint").alias("relevant"),
+        F.col("recommended").cast("bigint").alias("recommended"),
+        F.col("hits").cast("bigint").alias("hits"),
+    )

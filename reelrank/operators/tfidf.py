@@ -251,12 +251,18 @@ sim AS (
 """
 
 
-def _content_sql(select: str, token_sql: str | None = None, seed_id: int | None = None) -> str:
+def _content_sql(select: str, token_sql: str | None = None, seed_id: int | None = None,
+                 before: str = "", after: str = "") -> str:
+    """A statement over the content CTEs; ``before``/``after`` add CTEs around them."""
     from reelrank.operators.cleaning import CLEAN_MOVIES_SQL
 
     ctes = content_ctes(CLEAN_MOVIES_SQL, token_sql)
     if seed_id is not None:
         ctes += "," + seed_similarity_ctes(seed_id)
+    if before:
+        ctes = before + "," + ctes
+    if after:
+        ctes = ctes + "," + after
     return f"WITH {ctes}\n{select}"
 
 
