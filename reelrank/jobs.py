@@ -263,3 +263,164 @@ def dataset_counts(spark: SparkSession, base: str) -> DataFrame:
         F.col("recommended").cast("bigint").alias("recommended"),
         F.col("hits").cast("bigint").alias("hits"),
     )
+
+
+# -- statistics, data quality and baselines -------------------------------------------
+
+def movie_rating_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per rated movie: count, mean, min, max and stddev of clean ratings, with title."""
+    from reelrank.operators import stats
+
+    t = Tables(spark, base)
+    return stats.movie_rating_stats(cleaning.clean_ratings(t.ratings()), cleaning.latest_movies(t.movies()))
+
+
+def user_rating_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per user activity: count, mean, high ratings, first and last rating time."""
+    from reelrank.operators import stats
+
+    return stats.user_rating_stats(clean_ratings(spark, base))
+
+
+def genre_rating_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per normalised genre: movies, rated movies, ratings and mean rating."""
+    from reelrank.operators import stats
+
+    t = Tables(spark, base)
+    return stats.genre_rating_stats(cleaning.clean_ratings(t.ratings()), cleaning.latest_movies(t.movies()))
+
+
+def rating_value_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Count and share of each rating value among clean ratings."""
+    from reelrank.operators import stats
+
+    return stats.rating_value_histogram(clean_ratings(spark, base))
+
+
+def popular_movies_top10(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most-rated movies with title and mean rating."""
+    from reelrank.operators import stats
+
+    return stats.popular_movies(movie_rating_stats(spark, base), 10)
+
+
+def monthly_rating_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC month of rating time: volume, active users and movies, mean rating."""
+    from reelrank.operators import stats
+
+    return stats.monthly_rating_activity(clean_ratings(spark, base))
+
+
+def approx_distinct_raters(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct raters per movie over the complete raw rows."""
+    from reelrank.operators import stats
+
+    return stats.approx_distinct_raters(ratings_drop_incomplete(spark, base))
+
+
+def approx_rating_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile rating per movie."""
+    from reelrank.operators import stats
+
+    return stats.approx_rating_quantiles(clean_ratings(spark, base))
+
+
+def orphan_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Clean ratings of movies missing from the catalogue."""
+    from reelrank.operators import stats
+
+    t = Tables(spark, base)
+    return stats.orphan_ratings(cleaning.clean_ratings(t.ratings()), t.movies())
+
+
+def ratings_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rows affected by each kind of ratings defect."""
+    from reelrank.operators import stats
+
+    t = Tables(spark, base)
+    return stats.ratings_quality_report(t.ratings(), t.movies())
+
+
+def cold_start_test_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Test ratings whose user or movie has no train row."""
+    return _holdout(spark, base).cold_test()
+
+
+def global_mean_baseline_rmse(spark: SparkSession, base: str) -> DataFrame:
+    """Holdout RMSE of always predicting the train mean."""
+    from reelrank.plans.baselines import global_mean_rmse
+
+    return global_mean_rmse(_holdout(spark, base))
+
+
+def popularity_baseline_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall and F1 of recommending the five most-rated train movies to everyone."""
+    from reelrank.plans.baselines import popularity_evaluation
+
+    return popularity_evaluation(_holdout(spark, base))
+
+
+# -- ALS trained on the train split ----------------------------------------------------
+
+def _trained(spark: SparkSession, base: str):
+    from reelrank.plans.collaborative import TrainedModel, holdout_data
+
+    ratings = Tables(spark, base).ratings()
+    return TrainedModel(ratings, data=holdout_data(ratings))
+
+
+def als_fit_factors(spark: SparkSession, base: str) -> DataFrame:
+    """Fitted non-negative rank-10 user and movie factors as (side, id, features)."""
+    from reelrank.operators.als import factor_rows
+
+    return factor_rows(_trained(spark, base).model)
+
+
+def als_holdout_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Warm holdout rows with the fitted model's prediction."""
+    from reelrank.plans.collaborative import holdout_predictions
+
+    return holdout_predictions(_trained(spark, base))
+
+
+def als_holdout_rmse(spark: SparkSession, base: str) -> DataFrame:
+    """(n, rmse) of the fitted model on the warm holdout rows."""
+    from reelrank.operators.metrics import rmse
+
+    return rmse(als_holdout_predictions(spark, base))
+
+
+def als_top5_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Each train user's five best train movies under the fitted model, with title and genres."""
+    from reelrank.plans.collaborative import top_recommendations
+
+    return top_recommendations(_trained(spark, base), Tables(spark, base).movies(), 5)
+
+
+def hybrid_top10_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """The fitted model's ten candidates per user blended 70/30 with seed similarity."""
+    from reelrank.plans.collaborative import hybrid_recommendations
+
+    return hybrid_recommendations(_trained(spark, base), Tables(spark, base).movies(), 10)
+
+
+def als_holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """Holdout RMSE and micro precision, recall and F1 of the fitted model's top five."""
+    from reelrank.plans.collaborative import evaluation
+
+    return evaluation(_trained(spark, base))
+
+
+def als_parameter_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """The evaluation over a grid of (rank, reg) settings, the default (10, 0.1) included."""
+    from reelrank.plans.collaborative import parameter_sweep
+
+    grid = [(5, 0.1), (10, 0.05), (10, 0.1), (10, 0.5), (20, 0.1)]
+    return parameter_sweep(Tables(spark, base).ratings(), grid)
+
+
+def publish_factor_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Factors retrained on all clean ratings, stamped with one training time."""
+    from reelrank.plans.snapshot import retrain_all
+
+    return retrain_all(Tables(spark, base).ratings())

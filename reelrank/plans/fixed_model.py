@@ -203,3 +203,13 @@ top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER B
                        FROM fresh) WHERE rank <= 5)
 SELECT t.user_id, t.rank, t.movie_id, m.title, m.genres, t.score AS predicted_rating
 FROM top t LEFT JOIN latest m USING (movie_id)"""
+
+DATASET_COUNTS_SQL = f"""WITH {_FACTOR_CTES}, {_SPLIT_CTES},
+top AS ({_top_sql(5)})
+SELECT (SELECT count(*) FROM ({MOVIES_LATEST_VERSION_SQL})) AS movies,
+       (SELECT count(*) FROM split) AS clean_ratings,
+       (SELECT count(*) FROM split WHERE split = 'train') AS train,
+       (SELECT count(*) FROM test) AS test,
+       (SELECT count(*) FROM relevant) AS relevant,
+       (SELECT count(*) FROM top) AS recommended,
+       (SELECT count(*) FROM top JOIN relevant USING (user_id, movie_id)) AS hits"""
