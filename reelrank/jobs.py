@@ -424,3 +424,26 @@ def publish_factor_snapshot(spark: SparkSession, base: str) -> DataFrame:
     from reelrank.plans.snapshot import retrain_all
 
     return retrain_all(Tables(spark, base).ratings())
+
+
+# -- raw uploads ------------------------------------------------------------------
+
+def ingest_rating_uploads(spark: SparkSession, base: str) -> DataFrame:
+    """Typed ratings or an error reason per raw rating upload line."""
+    from reelrank.sources.uploads import parse_rating_lines
+
+    return parse_rating_lines(Tables(spark, base).upload_lines())
+
+
+def ingest_movie_uploads(spark: SparkSession, base: str) -> DataFrame:
+    """Typed catalogue rows or an error reason per raw catalogue feed line."""
+    from reelrank.sources.uploads import parse_movie_lines
+
+    return parse_movie_lines(Tables(spark, base).upload_lines())
+
+
+def resent_uploads(spark: SparkSession, base: str) -> DataFrame:
+    """Uploads repeating an earlier file name, and whether their lines are identical."""
+    from reelrank.sources.uploads import resent_uploads as find
+
+    return find(Tables(spark, base).upload_lines())
