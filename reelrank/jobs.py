@@ -447,3 +447,47 @@ def resent_uploads(spark: SparkSession, base: str) -> DataFrame:
     from reelrank.sources.uploads import resent_uploads as find
 
     return find(Tables(spark, base).upload_lines())
+
+
+# -- CSV round trips -----------------------------------------------------------------
+
+def movies_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """The clean catalogue written as header CSV and read back with the declared schema."""
+    from reelrank.session import scratch_folder
+    from reelrank.sources.csv_io import read_csv, write_csv
+    from reelrank.sources.schemas import CLEAN_MOVIES
+
+    path = scratch_folder(spark, "movies-csv")
+    write_csv(clean_movies(spark, base), path)
+    return read_csv(spark, path, CLEAN_MOVIES)
+
+
+def recommendations_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Top-five recommendations written as header CSV and read back with the declared schema."""
+    from reelrank.session import scratch_folder
+    from reelrank.sources.csv_io import read_csv, write_csv
+    from reelrank.sources.schemas import RECOMMENDATIONS
+
+    path = scratch_folder(spark, "recommendations-csv")
+    write_csv(fixed_model_top5_recommendations(spark, base), path)
+    return read_csv(spark, path, RECOMMENDATIONS)
+
+
+# -- merges -----------------------------------------------------------------------------
+
+def merge_movie_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    """Catalogue rows and valid feed rows merged; the newest version of each movie wins."""
+    from reelrank.operators.merge import merge_catalogue
+    from reelrank.sources.uploads import parse_movie_lines
+
+    t = Tables(spark, base)
+    lines = t.upload_lines()
+    return merge_catalogue(t.movies(), parse_movie_lines(lines), lines)
+
+
+def merge_ratings_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Daily loads merged into a keyed current-ratings table (fresh table, all loads)."""
+    from reelrank.plans.batches import merge_daily_loads
+    from reelrank.session import scratch_folder
+
+    return merge_daily_loads(Tables(spark, base).ratings(), scratch_folder(spark, "ratings-merge"), max_steps=6)

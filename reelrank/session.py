@@ -46,3 +46,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return 200
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder path under the session's checkpoint folder, for a job's own outputs.
+
+    The checkpoint folder is shared storage every executor can reach; a
+    machine-local temporary folder is not.
+    """
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
