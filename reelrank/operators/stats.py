@@ -222,3 +222,14 @@ c AS (SELECT
   FROM r)
 SELECT issue, rows FROM c UNPIVOT (rows FOR issue IN (null_user, null_movie, null_rating, null_ts, off_scale, unknown_movie,
                             exact_copy, repeated_pair))"""
+
+STREAM_MOVIE_RATING_STATS_SQL = f"""WITH {_CLEAN}
+SELECT movie_id, count(*) AS ratings, avg(rating) AS mean_rating FROM clean GROUP BY movie_id"""
+
+STREAM_DAILY_RATING_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT user_id, movie_id, rating, ts, loaded_at FROM ratings
+           WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+             AND ts IS NOT NULL)
+SELECT DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS day, count(*) AS ratings,
+       count(DISTINCT user_id) AS users
+FROM d GROUP BY 1"""
