@@ -491,3 +491,35 @@ def merge_ratings_batches(spark: SparkSession, base: str) -> DataFrame:
     from reelrank.session import scratch_folder
 
     return merge_daily_loads(Tables(spark, base).ratings(), scratch_folder(spark, "ratings-merge"), max_steps=6)
+
+
+# -- whole-catalogue similarity and approximate search ---------------------------------
+
+def all_items_top10_similar(spark: SparkSession, base: str) -> DataFrame:
+    """For every catalogue movie, its ten most similar other movies (exact)."""
+    from reelrank.operators.similarity import all_items_top_k
+
+    return all_items_top_k(_content_model(spark, base).unit, 10)
+
+
+def approx_similar_items(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate ten nearest neighbours of every movie, exact similarities reported."""
+    from reelrank.operators.similarity import approx_items_top_k
+
+    return approx_items_top_k(_content_model(spark, base).unit, 10)
+
+
+def approx_top10_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate ten best movies per factored user, scored against a bounded candidate pool."""
+    from reelrank.operators.topk import approx_top_k_by_dot
+
+    model = _factor_model(spark, base)
+    return approx_top_k_by_dot(model.users, model.items, 10).withColumnRenamed("score", "cf_score")
+
+
+def per_user_seed_hybrid(spark: SparkSession, base: str) -> DataFrame:
+    """Hybrid top ten whose content score is similarity to the user's own liked movies."""
+    from reelrank.plans.personal import personal_hybrid
+
+    t = Tables(spark, base)
+    return personal_hybrid(_factor_model(spark, base), t.movies(), _holdout(spark, base).train)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import metadata_text, whitespace_tokens
+from reelrank.session import materialize
 
 NUM_FEATURES = 1000
 
@@ -117,7 +118,14 @@ class ContentModel:
         self.tf = hashed_vectors(self.tokens, num_features)
         self.idf = idf_weights(self.tf, clean_movies)
         self.tfidf = tfidf_vectors(self.tf, self.idf)
-        self.unit = unit_vectors(self.tfidf)
+        self._unit: DataFrame | None = None
+
+    @property
+    def unit(self) -> DataFrame:
+        """Unit vectors, computed once on first use (the catalogue is bounded) and then reused."""
+        if self._unit is None:
+            self._unit = materialize(unit_vectors(self.tfidf))
+        return self._unit
 
     def unit_long(self) -> DataFrame:
         return explode_vectors(self.unit, "weights", "weight")

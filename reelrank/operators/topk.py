@@ -74,9 +74,9 @@ def _score_blocks(k: int, user_col: str, item_col: str, with_seen: bool):
                               "score": pd.Series([], dtype="float64"), "rank": pd.Series([], dtype="int32")})
         if left.empty or right.empty:
             return empty
-        right = right.sort_values(item_col, kind="stable")
-        ids = right[item_col].to_numpy(dtype=np.int64)
-        items = np.stack(right["features"].to_numpy()).astype(np.float64)
+        right = right.sort_values("_r_id", kind="stable")
+        ids = right["_r_id"].to_numpy(dtype=np.int64)
+        items = np.stack(right["_r_features"].to_numpy()).astype(np.float64)
         users = np.stack(left["features"].to_numpy()).astype(np.float64)
         uids = left[user_col].to_numpy(dtype=np.int64)
         seen = left["_seen"].to_numpy() if with_seen else None
@@ -122,16 +122,19 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, *, user_col: str =
                              max(1, n_users)))
     with_seen = seen is not None
     if with_seen:
-        lists = seen.select(user_col, item_col).groupBy(user_col).agg(F.collect_list(item_col).alias("_seen"))
+        # A user's list holds distinct catalogue ids, so it is bounded by the catalogue size.
+        lists = seen.select(user_col, item_col).groupBy(user_col).agg(F.collect_set(item_col).alias("_seen"))
         users = users.join(lists, user_col, "left")
     else:
         users = users.withColumn("_seen", F.lit(None).cast("array<bigint>"))
-    left = users.withColumn("_ub", F.pmod(F.xxhash64(user_col), F.lit(user_blocks))).withColumn(
-        "_ib", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1)))
-    )
-    right = items.withColumn("_ib", F.pmod(F.xxhash64(item_col), F.lit(item_blocks))).withColumn(
-        "_ub", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1)))
+    left = users.withColumn("_ub", F.pmod(F.xxhash64(user_col), F.lit(user_blocks)).cast("int")).withColumn(
+        "_ib", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1).cast("int")))
     )
+    # Distinct right-side names: a cogroup of two frames of one source otherwise
+    # loses the right side's value columns.
+    right = items.select(F.col(item_col).alias("_r_id"), F.col("features").alias("_r_features")).withColumn(
+        "_ib", F.pmod(F.xxhash64("_r_id"), F.lit(item_blocks)).cast("int")).withColumn(
+        "_ub", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1).cast("int"))))
     schema = f"{user_col} bigint, {item_col} bigint, score double, rank int"
     partial = (
         left.groupBy("_ub", "_ib")
@@ -142,3 +145,31 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, *, user_col: str =
         partial = rank_within(partial.drop("rank"), [user_col],
                               [F.col("score").desc(), F.col(item_col).asc()], k)
     return partial.select(user_col, "rank", item_col, "score")
+
+
+POOL_PER_DIMENSION = 200
+
+
+def candidate_pool(items: DataFrame, per_dimension: int = POOL_PER_DIMENSION, item_col: str = "movie_id") -> DataFrame:
+    """Movies strong in some latent dimension or in overall norm.
+
+    For non-negative factors a user's best movies are large in the
+    dimensions the user weighs most, so the union of the ``per_dimension``
+    largest movies of every dimension, plus the largest norms, holds most
+    users' top lists.  The pool is at most (rank + 1) * per_dimension
+    movies whatever the catalogue size.
+    """
+    from reelrank.functions.vectors import squared_norm
+
+    per_dim = items.select(item_col, F.posexplode("features").alias("_dim", "_v"))
+    by_norm = items.select(item_col, F.lit(-1).alias("_dim"), squared_norm("features").alias("_v"))
+    ranked = rank_within(per_dim.unionByName(by_norm), ["_dim"],
+                         [F.col("_v").desc(), F.col(item_col).asc()], per_dimension)
+    return ranked.select(item_col).distinct()
+
+
+def approx_top_k_by_dot(users: DataFrame, items: DataFrame, k: int, per_dimension: int = POOL_PER_DIMENSION,
+                        user_col: str = "user_id", item_col: str = "movie_id") -> DataFrame:
+    """Each user's k best movies among a bounded candidate pool, scored exactly."""
+    pool = items.join(candidate_pool(items, per_dimension, item_col), item_col, "left_semi")
+    return top_k_by_dot(users, pool, k, user_col=user_col, item_col=item_col)

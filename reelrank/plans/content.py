@@ -108,3 +108,22 @@ _FIELD_TOKENS_SQL = f"""
 CONTENT_SIMILAR_ITEMS_SQL = _ranked_sql("movie_id, title, genres, director, similarity")
 SIMILAR_ITEMS_TOP10_SQL = f"SELECT * FROM ({CONTENT_SIMILAR_ITEMS_SQL}) WHERE rank <= 10"
 FIELD_AWARE_SIMILAR_ITEMS_SQL = _ranked_sql("movie_id, title, similarity", token_sql=_FIELD_TOKENS_SQL)
+
+
+def _all_pairs_sql() -> str:
+    from reelrank.operators.tfidf import _content_sql
+
+    return _content_sql(
+        """SELECT s AS movie_id, rank, m AS similar_id, sim AS similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY s ORDER BY round(sim, 6) DESC, m) AS rank FROM pairs)
+WHERE rank <= 10""",
+        after="""
+nz AS (SELECT a.movie_id AS s, b.movie_id AS m, sum(a.weight * b.weight) AS sim
+       FROM unit a JOIN unit b USING (bucket) WHERE a.movie_id <> b.movie_id GROUP BY 1, 2),
+pairs AS (SELECT c1.movie_id AS s, c2.movie_id AS m, coalesce(nz.sim, 0.0) AS sim
+          FROM clean c1 JOIN clean c2 ON c1.movie_id <> c2.movie_id
+          LEFT JOIN nz ON nz.s = c1.movie_id AND nz.m = c2.movie_id)""",
+    )
+
+
+ALL_ITEMS_TOP10_SIMILAR_SQL = _all_pairs_sql()

@@ -35,7 +35,12 @@ def materialize(df: DataFrame) -> DataFrame:
     Spark recomputes lost blocks from lineage.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Persist first: the checkpoint write then reads the cached blocks
+        # instead of running the whole plan a second time.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        saved = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return saved
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
