@@ -57,11 +57,11 @@ def genre_rating_stats(clean: DataFrame, latest_movies: DataFrame) -> DataFrame:
     per_movie = clean.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum")
     )
-    genres = movie_genres(latest_movies)
+    genres = movie_genres(latest_movies)  # one row per distinct (movie, genre)
     joined = genres.join(per_movie, "movie_id", "left")
     return joined.groupBy("genre").agg(
-        F.countDistinct("movie_id").alias("movies"),
-        F.countDistinct(F.when(F.col("_n") > 0, F.col("movie_id"))).alias("rated_movies"),
+        F.count(F.lit(1)).alias("movies"),
+        F.count("_n").alias("rated_movies"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("ratings"),
         F.try_divide(F.sum("_sum"), F.sum("_n").cast("double")).alias("mean_rating"),
     )
