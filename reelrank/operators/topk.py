@@ -26,7 +26,7 @@ from reelrank.operators.ranking import rank_within
 from reelrank.session import shuffle_partitions
 
 ITEMS_PER_BLOCK = 20000
-USERS_PER_BLOCK = 20000
+USERS_PER_BLOCK = 100000
 SCORE_CELLS = 4_000_000  # scores held at once in one task (32 MB of doubles)
 
 
@@ -109,17 +109,22 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, *, user_col: str =
     ``(user_col, item_col)`` pairs to leave out *before* the cut.  Returns
     ``(user_col, rank, item_col, score)``, rank 1 = best, ties by item id.
 
-    The block counts come from two counts of the factor tables (a planning
-    step, not a row transfer).
+    The block counts come from one count job over both factor tables (a
+    planning step, not a row transfer).  Movie blocks hold at most
+    ``items_per_block`` movies; there are at least as many user blocks as the
+    cluster has cores, so every core scores, and each holds at most
+    ``users_per_block`` users.
     """
     spark = users.sparkSession
     users = users.select(user_col, "features")
     items = items.select(item_col, "features")
-    n_items = items.count()
-    n_users = users.count()
+    sides = users.select(F.lit(0).alias("_side")).unionByName(items.select(F.lit(1).alias("_side")))
+    counts = sides.agg(F.count(F.when(F.col("_side") == 0, 1)).alias("u"),
+                       F.count(F.when(F.col("_side") == 1, 1)).alias("i")).first()
+    n_users, n_items = counts["u"], counts["i"]
     item_blocks = max(1, math.ceil(n_items / items_per_block))
-    user_blocks = max(1, min(max(shuffle_partitions(spark), math.ceil(n_users / users_per_block)),
-                             max(1, n_users)))
+    parallelism = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    user_blocks = max(1, min(max(parallelism, math.ceil(n_users / users_per_block)), n_users))
     with_seen = seen is not None
     if with_seen:
         # A user's list holds distinct catalogue ids, so it is bounded by the catalogue size.
