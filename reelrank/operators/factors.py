@@ -42,6 +42,26 @@ class FactorModel:
         return top_k_by_dot(self.users, self.items, k, seen=seen)
 
 
+def nested_recommendations(recs: DataFrame, score: str = "score") -> DataFrame:
+    """One row per user with an ordered ``array<struct<movie_id, score>>`` (best first).
+
+    Lists hold at most k entries per user, so the collected array is bounded
+    by the top-k cut.
+    """
+    entry = F.struct(F.col("rank"), F.col("movie_id"), F.col(score).alias("score"))
+    return recs.groupBy("user_id").agg(F.array_sort(F.collect_list(entry)).alias("_l")).select(
+        "user_id", F.transform("_l", lambda e: F.struct(e["movie_id"].alias("movie_id"),
+                                                         e["score"].alias("score"))).alias("recommendations"))
+
+
+def flatten_recommendations(nested: DataFrame, col: str = "recommendations", item: str = "movie_id",
+                            score: str = "score") -> DataFrame:
+    """One row per list element with its 1-based rank, item and score (e.g. MLlib's nested output)."""
+    return nested.select("user_id", F.posexplode(col).alias("_pos", "_e")).select(
+        "user_id", (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col(f"_e.{item}").cast("bigint").alias("movie_id"), F.col(f"_e.{score}").cast("double").alias("score"))
+
+
 def with_details(recs: DataFrame, latest_movies: DataFrame, empty_genres: bool = False) -> DataFrame:
     """Add title and genres of each recommended movie; unknown movies keep null details.
 

@@ -76,17 +76,20 @@ def _block_scorer(k: int, width: int):
     return score
 
 
-def all_items_top_k(unit: DataFrame, k: int = 10, num_features: int = 1000, block: int = BLOCK) -> DataFrame:
+def all_items_top_k(unit: DataFrame, k: int = 10, num_features: int = 1000, block: int = BLOCK,
+                    seeds: DataFrame | None = None) -> DataFrame:
     """Each movie's k most similar other movies ``(movie_id, rank, similar_id, similarity)``.
 
     ``unit`` holds ``(movie_id, buckets, weights)`` unit vectors.  Ranks
     order by similarity rounded to 6 decimals, then similar_id; zero
-    similarities fill the list when fewer than k are non-zero.
+    similarities fill the list when fewer than k are non-zero.  With
+    ``seeds`` (a ``movie_id`` column) only those movies get lists.
     """
     vectors = unit.select("movie_id", "buckets", "weights")
     n = vectors.count()
     blocks = max(1, math.ceil(n / block))
-    left = vectors.withColumn("_lb", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int")).withColumn(
+    queries = vectors if seeds is None else vectors.join(seeds.select("movie_id").distinct(), "movie_id", "left_semi")
+    left = queries.withColumn("_lb", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int")).withColumn(
         "_rb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("int"))))
     # The right side gets its own column names: a cogroup of two frames of one
     # source otherwise loses the right side's value columns.

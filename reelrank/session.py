@@ -63,5 +63,6 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        # The warehouse folder is the cluster's shared table location.
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_reelrank_scratch"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from reelrank.sources import schemas
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType | None, fmt: str) -> DataFrame:
     if fmt == "parquet":
         df = spark.read.parquet(path)
         # Project to the declared columns and types; extra columns are ignored.
@@ -22,8 +22,9 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> Dat
             [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
         )
     if fmt == "csv":
+        reader = spark.read.schema(schema) if schema is not None else spark.read.option("inferSchema", True)
         return (
-            spark.read.schema(schema)
+            reader
             .option("header", True)
             .option("multiLine", True)
             .option("escape", '"')
@@ -38,12 +39,14 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_movies(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return _read(spark, path, schemas.MOVIES, fmt)
+def read_movies(spark: SparkSession, path: str, fmt: str = "parquet", infer: bool = False) -> DataFrame:
+    """The catalogue; ``infer=True`` lets Spark infer CSV column types (an extra pass over the files)."""
+    return _read(spark, path, None if infer and fmt == "csv" else schemas.MOVIES, fmt)
 
 
-def read_ratings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return _read(spark, path, schemas.RATINGS, fmt)
+def read_ratings(spark: SparkSession, path: str, fmt: str = "parquet", infer: bool = False) -> DataFrame:
+    """The ratings log; ``infer=True`` lets Spark infer CSV column types (an extra pass over the files)."""
+    return _read(spark, path, None if infer and fmt == "csv" else schemas.RATINGS, fmt)
 
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
