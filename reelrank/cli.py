@@ -17,8 +17,15 @@ from reelrank.operators.factors import FactorModel
 from reelrank.sources import csv_io, tables
 
 
+# State of streaming jobs grows with the number of keys; RocksDB keeps it off the JVM heap.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _session(name: str) -> SparkSession:
-    spark = SparkSession.builder.appName(f"reelrank-{name}").getOrCreate()
+    builder = SparkSession.builder.appName(f"reelrank-{name}")
+    if name.startswith("stream"):
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 

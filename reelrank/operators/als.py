@@ -14,6 +14,8 @@ MLlib stores ids as 32-bit integers; ids beyond that range fail the cast
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,18 +27,34 @@ RANK = 10
 MAX_ITER = 10
 REG = 0.1
 SEED = 42
-BLOCKS = 10
+BLOCKS = 10  # the fewest user and movie blocks
+RATINGS_PER_BLOCK = 2_000_000
+
+
+def block_count(n_ratings: int) -> int:
+    """Blocks for ``n_ratings`` train rows: at least 10, about 2 million ratings each.
+
+    A function of the data only, so reruns on the same data use the same
+    blocks (and agree) whatever the cluster size, while large inputs spread
+    over many tasks.
+    """
+    return max(BLOCKS, math.ceil(n_ratings / RATINGS_PER_BLOCK))
 
 
 def fit_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG,
-            nonnegative: bool = True, seed: int = SEED, user_blocks: int = BLOCKS,
-            item_blocks: int = BLOCKS) -> ALSModel:
+            nonnegative: bool = True, seed: int = SEED, user_blocks: int | None = None,
+            item_blocks: int | None = None) -> ALSModel:
     """Fit explicit-feedback ALS on ``(user_id, movie_id, rating)`` rows (an eager job).
 
-    With a checkpoint folder configured, MLlib checkpoints the factor RDDs
-    every ``checkpointInterval`` iterations, which bounds their lineage.
+    Block counts default to ``block_count`` of the train size.  With a
+    checkpoint folder configured, MLlib checkpoints the factor RDDs every
+    ``checkpointInterval`` iterations, which bounds their lineage.
     """
     checkpoint_dir(train.sparkSession)
+    if user_blocks is None or item_blocks is None:
+        blocks = block_count(train.count())
+        user_blocks = user_blocks or blocks
+        item_blocks = item_blocks or blocks
     als = ALS(
         rank=rank, maxIter=max_iter, regParam=reg, nonnegative=nonnegative, implicitPrefs=False,
         seed=seed, numUserBlocks=user_blocks, numItemBlocks=item_blocks,

@@ -16,8 +16,9 @@ def test_resumed_and_repeated_merges_equal_clean_ratings(spark, scratch):
     df = spark.createDataFrame(rows, RATINGS)
     expected = sorted(clean_ratings(df).collect())
     root = f"{scratch}/table"
-    merge_daily_loads(df, root, stop_after=2)  # a run stopped after two loads
-    resumed = merge_daily_loads(df, root)
+    stopped = merge_daily_loads(df, root, stop_after=2, compact_every=4)  # a run stopped after two loads
+    assert stopped.count() > 0
+    resumed = merge_daily_loads(df, root, compact_every=4)
     assert sorted(resumed.collect()) == expected
     again = merge_daily_loads(df, root)  # nothing left to apply
     assert sorted(again.collect()) == expected
