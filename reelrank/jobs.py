@@ -245,23 +245,15 @@ def hybrid_weight_sweep(spark: SparkSession, base: str) -> DataFrame:
 
 def dataset_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row counts through the evaluation flow, in one row."""
-    from reelrank.operators.metrics import ranking_counts
+    from reelrank.plans.fixed_model import evaluate
 
     t = Tables(spark, base)
-    data = _holdout(spark, base)
-    counts = ranking_counts(_factor_model(spark, base).recommend(5), data.relevant)
-
-    def n(df):
-        return df.select(F.count(F.lit(1))).scalar()
-
-    return counts.select(
-        n(cleaning.latest_movies(t.movies())).alias("movies"),
-        n(data.clean).alias("clean_ratings"),
-        n(data.train).alias("train"),
-        n(data.test).alias("test"),
-        F.col("relevant").cast("bigint").alias("relevant"),
-        F.col("recommended").cast("bigint").alias("recommended"),
-        F.col("hits").cast("bigint").alias("hits"),
+    flow = evaluate(_factor_model(spark, base), _holdout(spark, base), 5, with_counts=True)
+    movies = cleaning.latest_movies(t.movies()).select(F.count(F.lit(1))).scalar()
+    return flow.select(
+        movies.alias("movies"),
+        *[F.col(c).cast("bigint").alias(c) for c in
+          ["clean_ratings", "train", "test", "relevant", "recommended", "hits"]],
     )
 
 

@@ -37,6 +37,13 @@ class FactorModel:
         joined = pairs.join(u, "user_id").join(i, "movie_id")
         return joined.select("user_id", "movie_id", "rating", dot("_uf", "_if").alias("prediction"))
 
+    def score_all(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with a ``prediction`` column that is null when the user or movie is unknown."""
+        u = self.users.withColumnRenamed("features", "_uf")
+        i = self.items.withColumnRenamed("features", "_if")
+        joined = pairs.join(u, "user_id", "left").join(i, "movie_id", "left")
+        return joined.withColumn("prediction", dot("_uf", "_if")).drop("_uf", "_if")
+
     def recommend(self, k: int, seen: DataFrame | None = None) -> DataFrame:
         """Each user's k best movies ``(user_id, rank, movie_id, score)``; ties by movie_id."""
         return top_k_by_dot(self.users, self.items, k, seen=seen)

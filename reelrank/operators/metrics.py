@@ -15,9 +15,14 @@ PAIR = ["user_id", "movie_id"]
 RELEVANT_THRESHOLD = 4.0
 
 
-def relevant_pairs(test: DataFrame, threshold: float = RELEVANT_THRESHOLD) -> DataFrame:
-    """Distinct (user_id, movie_id) pairs of the holdout rated at least ``threshold``."""
-    return test.where(F.col("rating") >= F.lit(threshold)).select(*PAIR).distinct()
+def relevant_pairs(test: DataFrame, threshold: float = RELEVANT_THRESHOLD, distinct: bool = True) -> DataFrame:
+    """Distinct (user_id, movie_id) pairs of the holdout rated at least ``threshold``.
+
+    Pass ``distinct=False`` when the test rows are already unique per pair
+    (clean ratings are), which saves a shuffle.
+    """
+    pairs = test.where(F.col("rating") >= F.lit(threshold)).select(*PAIR)
+    return pairs.distinct() if distinct else pairs
 
 
 def rmse(predictions: DataFrame, rating: str = "rating", prediction: str = "prediction") -> DataFrame:
@@ -75,6 +80,41 @@ def hits(recommended: DataFrame, relevant: DataFrame) -> DataFrame:
     return recommended.join(relevant.select(*PAIR), PAIR, "left_semi")
 
 
+def holdout_evaluation(labelled: DataFrame, recommended: DataFrame, threshold: float = RELEVANT_THRESHOLD) -> DataFrame:
+    """RMSE, ranking metrics and flow counts in one pass over the labelled ratings.
+
+    ``labelled`` holds one row per (user, movie) -- clean ratings with
+    ``split`` and ``prediction`` (null when the model cannot score the pair);
+    ``recommended`` one row per recommended pair.  A single full outer join
+    on the pair and one global aggregate give: rmse over scorable test rows,
+    the clean, train and test counts, relevant test pairs (rating at least
+    ``threshold``), recommended pairs and hits.  The ratings are read and
+    cleaned once.
+    """
+    recs = recommended.select(*PAIR, F.lit(True).alias("_rec"))
+    rows = labelled.select(*PAIR, "rating", "split", "prediction", F.lit(True).alias("_row"))
+    both = rows.join(recs, PAIR, "full_outer")
+    test = F.col("split") == F.lit("test")
+    relevant = test & (F.col("rating") >= F.lit(threshold))
+    sq = F.when(test & F.col("prediction").isNotNull(), F.pow(F.col("rating") - F.col("prediction"), 2))
+    counts = both.agg(
+        F.sqrt(F.avg(sq)).alias("rmse"),
+        F.count(sq).alias("scored"),
+        F.count("_row").alias("clean_ratings"),
+        F.count(F.when(F.col("split") == F.lit("train"), 1)).alias("train"),
+        F.count(F.when(test, 1)).alias("test"),
+        F.count(F.when(relevant, 1)).alias("relevant"),
+        F.count("_rec").alias("recommended"),
+        F.count(F.when(F.col("_rec") & relevant, 1)).alias("hits"),
+    )
+    p = ratio(F.col("hits"), F.col("recommended"))
+    r = ratio(F.col("hits"), F.col("relevant"))
+    return counts.select(
+        "rmse", p.alias("precision"), r.alias("recall"), f1_score(p, r).alias("f1"),
+        "recommended", "relevant", "hits", "clean_ratings", "train", "test", "scored",
+    )
+
+
 def evaluation_row(rmse_row: DataFrame, ranking_row: DataFrame) -> DataFrame:
     """Combine two one-row results; the RMSE enters as a scalar subquery."""
     return ranking_row.select(

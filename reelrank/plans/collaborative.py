@@ -34,7 +34,7 @@ def holdout_data(ratings: DataFrame) -> HoldoutData:
     data.labelled = materialize(data.labelled)
     data.train = data.labelled.where(F.col("split") == "train").drop("split")
     data.test = data.labelled.where(F.col("split") == "test").drop("split")
-    data.relevant = metrics.relevant_pairs(data.test)
+    data.relevant = metrics.relevant_pairs(data.test, distinct=False)
     return data
 
 

@@ -21,7 +21,8 @@ class HoldoutData:
         self.clean = cleaning.clean_ratings(ratings)
         self.labelled = cleaning.split_ratings(self.clean, train_share, seed)
         self.train, self.test = cleaning.train_test(self.labelled)
-        self.relevant = relevant_pairs(self.test, threshold)
+        # Clean ratings hold one row per pair, so the test pairs need no distinct.
+        self.relevant = relevant_pairs(self.test, threshold, distinct=False)
 
     def train_users(self) -> DataFrame:
         return self.train.select("user_id").distinct()

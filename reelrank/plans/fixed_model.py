@@ -60,12 +60,16 @@ def hybrid_output(rescored: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def evaluate(model: FactorModel, data: HoldoutData, k: int = TOP_N) -> DataFrame:
-    """RMSE on scorable test rows plus micro precision, recall and F1 of the top k."""
-    rmse_row = metrics.rmse(model.predict(data.test))
-    recs = model.recommend(k)
-    ranking = metrics.ranking_metrics(recs, data.relevant)
-    return metrics.evaluation_row(rmse_row, ranking)
+def evaluate(model: FactorModel, data: HoldoutData, k: int = TOP_N, with_counts: bool = False) -> DataFrame:
+    """RMSE on scorable test rows plus micro precision, recall and F1 of the top k.
+
+    One pass: the labelled ratings are scored with a left join (so they are
+    cleaned once) and matched to the recommendations by one full outer join.
+    """
+    scored = model.score_all(data.labelled)
+    out = metrics.holdout_evaluation(scored, model.recommend(k))
+    cols = ["rmse", "precision", "recall", "f1", "recommended", "relevant", "hits"]
+    return out if with_counts else out.select(*cols)
 
 
 def weight_sweep(hybrid_rows: DataFrame, relevant: DataFrame, weights: list[float], k: int = TOP_N) -> DataFrame:
