@@ -515,3 +515,20 @@ def per_user_seed_hybrid(spark: SparkSession, base: str) -> DataFrame:
 
     t = Tables(spark, base)
     return personal_hybrid(_factor_model(spark, base), t.movies(), _holdout(spark, base).train)
+
+
+# -- further views -------------------------------------------------------------------------
+
+def factor_similar_items(spark: SparkSession, base: str) -> DataFrame:
+    """Each factored movie's ten nearest movies by cosine of the published factors."""
+    from reelrank.operators.factors import factor_similar_items as neighbours
+
+    return neighbours(_factor_model(spark, base), 10)
+
+
+def user_genre_affinity(spark: SparkSession, base: str) -> DataFrame:
+    """Per user and genre: volume, mean, high ratings and share of the user's ratings."""
+    from reelrank.operators import stats
+
+    t = Tables(spark, base)
+    return stats.user_genre_affinity(cleaning.clean_ratings(t.ratings()), cleaning.latest_movies(t.movies()))

@@ -77,3 +77,25 @@ def with_details(recs: DataFrame, latest_movies: DataFrame, empty_genres: bool =
     genres = F.coalesce(F.col("genres"), F.lit("")) if empty_genres else F.col("genres")
     details = latest_movies.select("movie_id", "title", genres.alias("genres"))
     return recs.join(details, "movie_id", "left")
+
+
+def unit_factors(factors: DataFrame, id_col: str) -> DataFrame:
+    """Factor vectors scaled to unit length (a zero vector stays zero), as float64 arrays."""
+    norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+    scaled = F.transform("features", lambda x: F.when(F.col("_n") > 0, x.cast("double") / F.col("_n"))
+                         .otherwise(F.lit(0.0)))
+    return factors.withColumn("_n", norm).select(id_col, scaled.alias("features"))
+
+
+def factor_similar_items(model: FactorModel, k: int = 10, decimals: int = 9) -> DataFrame:
+    """Each factored movie's k nearest other movies by cosine of their factor vectors.
+
+    Movies rated by the same users get close factors, so this is the
+    "people who liked this also liked" neighbour list.  The catalogue is
+    bounded, and the blocked scorer keeps k per movie without pair rows.
+    """
+    unit = unit_factors(model.items, "movie_id")
+    others = unit.withColumnRenamed("movie_id", "similar_id")
+    selves = unit.select("movie_id", F.col("movie_id").alias("similar_id"))
+    top = top_k_by_dot(unit, others, k, user_col="movie_id", item_col="similar_id", seen=selves, decimals=decimals)
+    return top.select("movie_id", "rank", "similar_id", F.col("score").alias("similarity"))

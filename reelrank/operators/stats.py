@@ -67,6 +67,25 @@ def genre_rating_stats(clean: DataFrame, latest_movies: DataFrame) -> DataFrame:
     )
 
 
+def user_genre_affinity(clean: DataFrame, latest_movies: DataFrame, high: float = 4.0) -> DataFrame:
+    """Per user and genre: ratings, mean, high ratings and the share of the user's ratings.
+
+    The genre table is bounded by the catalogue; the (user, genre)
+    aggregation combines a heavy user's rows inside each task.
+    """
+    genres = movie_genres(latest_movies)
+    per = clean.join(genres, "movie_id").groupBy("user_id", "genre").agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.avg("rating").alias("mean_rating"),
+        F.count(F.when(F.col("rating") >= high, 1)).alias("high_ratings"),
+    )
+    totals = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("_total"))
+    return per.join(totals, "user_id").select(
+        "user_id", "genre", "ratings", "mean_rating", "high_ratings",
+        (F.col("ratings") / F.col("_total").cast("double")).alias("share"),
+    )
+
+
 def rating_value_histogram(clean: DataFrame) -> DataFrame:
     """Count and share of every distinct rating value, off-scale values included."""
     total = clean.select(F.count(F.lit(1))).scalar()
@@ -233,3 +252,14 @@ WITH d AS (SELECT DISTINCT user_id, movie_id, rating, ts, loaded_at FROM ratings
 SELECT DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS day, count(*) AS ratings,
        count(DISTINCT user_id) AS users
 FROM d GROUP BY 1"""
+
+USER_GENRE_AFFINITY_SQL = f"""WITH {_CLEAN},
+g AS (SELECT DISTINCT movie_id, lower(regexp_replace(raw, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g'))
+             AS genre
+      FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS raw FROM latest WHERE genres IS NOT NULL)
+      WHERE lower(regexp_replace(raw, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g'))
+            NOT IN ('', '(no genres listed)')),
+t AS (SELECT user_id, count(*) AS total FROM clean GROUP BY user_id)
+SELECT c.user_id, g.genre, count(*) AS ratings, avg(c.rating) AS mean_rating,
+       count(*) FILTER (WHERE c.rating >= 4) AS high_ratings, count(*) / any_value(t.total) AS share
+FROM clean c JOIN g USING (movie_id) JOIN t USING (user_id) GROUP BY c.user_id, g.genre"""

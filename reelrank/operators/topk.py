@@ -68,7 +68,7 @@ def _mask_seen(scores: np.ndarray, seen_lists, ids: np.ndarray) -> None:
     scores[rows[match], pos[match]] = -np.inf
 
 
-def _score_blocks(k: int, user_col: str, item_col: str, with_seen: bool):
+def _score_blocks(k: int, user_col: str, item_col: str, with_seen: bool, decimals: int | None = None):
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({user_col: pd.Series([], dtype="int64"), item_col: pd.Series([], dtype="int64"),
                               "score": pd.Series([], dtype="float64"), "rank": pd.Series([], dtype="int32")})
@@ -87,7 +87,9 @@ def _score_blocks(k: int, user_col: str, item_col: str, with_seen: bool):
             s = users[start:stop] @ items.T
             if seen is not None:
                 _mask_seen(s, seen[start:stop], ids)
-            rows, cols, pos = _select_top(s, k)
+            # Selection may use scores rounded half up, so engine noise never reorders ties.
+            key = s if decimals is None else np.floor(s * 10.0 ** decimals + 0.5) / 10.0 ** decimals
+            rows, cols, pos = _select_top(key, k)
             if len(rows) == 0:
                 continue
             out.append(pd.DataFrame({
@@ -101,13 +103,15 @@ def _score_blocks(k: int, user_col: str, item_col: str, with_seen: bool):
 
 def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, *, user_col: str = "user_id",
                  item_col: str = "movie_id", seen: DataFrame | None = None,
-                 items_per_block: int = ITEMS_PER_BLOCK, users_per_block: int = USERS_PER_BLOCK) -> DataFrame:
+                 items_per_block: int = ITEMS_PER_BLOCK, users_per_block: int = USERS_PER_BLOCK,
+                 decimals: int | None = None) -> DataFrame:
     """Each user's k movies with the highest ``users.features . items.features``.
 
     ``users`` has ``(user_col, features)``, ``items`` ``(item_col, features)``,
     both with non-null equal-length arrays.  ``seen`` optionally lists
     ``(user_col, item_col)`` pairs to leave out *before* the cut.  Returns
     ``(user_col, rank, item_col, score)``, rank 1 = best, ties by item id.
+    With ``decimals`` the order uses scores rounded to that many decimals.
 
     The block counts come from one count job over both factor tables (a
     planning step, not a row transfer).  Movie blocks hold at most
@@ -144,11 +148,11 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, *, user_col: str =
     partial = (
         left.groupBy("_ub", "_ib")
         .cogroup(right.groupBy("_ub", "_ib"))
-        .applyInPandas(_score_blocks(k, user_col, item_col, with_seen), schema)
+        .applyInPandas(_score_blocks(k, user_col, item_col, with_seen, decimals), schema)
     )
     if item_blocks > 1:
-        partial = rank_within(partial.drop("rank"), [user_col],
-                              [F.col("score").desc(), F.col(item_col).asc()], k)
+        score = F.col("score") if decimals is None else F.round("score", decimals)
+        partial = rank_within(partial.drop("rank"), [user_col], [score.desc(), F.col(item_col).asc()], k)
     return partial.select(user_col, "rank", item_col, "score")
 
 

@@ -217,3 +217,14 @@ SELECT (SELECT count(*) FROM ({MOVIES_LATEST_VERSION_SQL})) AS movies,
        (SELECT count(*) FROM relevant) AS relevant,
        (SELECT count(*) FROM top) AS recommended,
        (SELECT count(*) FROM top JOIN relevant USING (user_id, movie_id)) AS hits"""
+
+FACTOR_SIMILAR_ITEMS_SQL = """
+WITH itf AS (SELECT movie_id, features::DOUBLE[] AS f FROM item_factors WHERE features IS NOT NULL),
+n AS (SELECT movie_id, f, sqrt(list_dot_product(f, f)) AS norm FROM itf),
+u AS (SELECT movie_id, CASE WHEN norm > 0 THEN list_transform(f, lambda x: x / norm)
+                            ELSE list_transform(f, lambda x: 0.0) END AS f FROM n),
+s AS (SELECT a.movie_id, b.movie_id AS similar_id, list_dot_product(a.f, b.f) AS similarity
+      FROM u a JOIN u b ON a.movie_id <> b.movie_id)
+SELECT movie_id, rank, similar_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_id) AS rank FROM s)
+WHERE rank <= 10"""
