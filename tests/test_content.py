@@ -87,3 +87,13 @@ def test_content_plan_has_no_python_udf(spark):
     cat = movies(spark, [(1, "t", "a b", "d", "x|y"), (2, "t", "a", "", "")])
     plan = content.content_similar_items(cat)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_ranking_does_not_depend_on_layout(spark):
+    rows = [(i, f"t{i}", ["Drama", "Comedy|Drama", "War", ""][i % 4], f"d{i % 5}", f"a{i % 7}|a{i % 3}")
+            for i in range(1, 120)]
+    cat = movies(spark, rows)
+    a = content.content_similar_items(cat).collect()
+    b = content.content_similar_items(cat.repartition(11)).collect()
+    key = {r.movie_id: (r["rank"], round(r.similarity, 12)) for r in a}
+    assert key == {r.movie_id: (r["rank"], round(r.similarity, 12)) for r in b}
