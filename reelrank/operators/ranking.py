@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.session import materialize, shuffle_partitions
+from reelrank.session import shuffle_partitions
 
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -37,7 +38,9 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     spark = df.sparkSession
     parts = num_partitions or shuffle_partitions(spark)
     sorted_rows = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    with_id = materialize(sorted_rows.withColumn("_rid", F.monotonically_increasing_id()))
+    # Persisted, not checkpointed: the ids are recomputed identically from the
+    # range shuffle if a block is lost, because the order is total.
+    with_id = sorted_rows.withColumn("_rid", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     with_id = with_id.withColumn("_pid", F.shiftright("_rid", LOCAL_BITS)).withColumn(
         "_local", F.col("_rid").bitwiseAND(F.lit((1 << LOCAL_BITS) - 1))
     )
