@@ -111,6 +111,15 @@ def ingest_movies(spark, args):
         print(f"valid\t{row.valid}\ninvalid\t{row.invalid}\nskipped\t{row.skipped}")
 
 
+def merge_catalogue(spark, args):
+    """Write the merged catalogue (catalogue rows plus valid feed rows, newest version wins)."""
+    from reelrank.operators.merge import merge_catalogue as merged
+    from reelrank.sources.uploads import parse_movie_lines
+
+    lines = tables.read_upload_lines(spark, args.lines)
+    merged(_movies(spark, args), parse_movie_lines(lines), lines).write.mode("overwrite").parquet(args.out)
+
+
 def merge_ratings(spark, args):
     from reelrank.plans.batches import merge_daily_loads
 
@@ -160,6 +169,7 @@ def main(argv=None) -> None:
     job("fixed-hybrid", fixed_hybrid, "user-factors", "item-factors", "movies", "out", "seed")
     job("ingest-ratings", ingest_ratings, "lines", "valid-out", "quarantine-out")
     job("ingest-movies", ingest_movies, "lines", "valid-out", "quarantine-out")
+    job("merge-catalogue", merge_catalogue, "movies", "lines", "out")
     job("merge-ratings", merge_ratings, "ratings", "root", "max-steps")
     job("publish-snapshot", publish_snapshot, "ratings", "root")
     s = job("stream-ratings", stream_ratings, "source", "out", "checkpoint", "files-per-batch")
