@@ -228,3 +228,36 @@ s AS (SELECT a.movie_id, b.movie_id AS similar_id, list_dot_product(a.f, b.f) AS
 SELECT movie_id, rank, similar_id, similarity FROM (
   SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, similar_id) AS rank FROM s)
 WHERE rank <= 10"""
+
+_SWEEP_WEIGHTS = ", ".join(f"{i / 10:.1f}" for i in range(11))  # cf weights 0.0, 0.1, ..., 1.0
+
+HYBRID_WEIGHT_SWEEP_SQL = _content_sql(
+    f"""SELECT w.cf_weight,
+       CASE WHEN count(t.movie_id) = 0 THEN 0.0 ELSE count(r.movie_id) / count(t.movie_id) END AS precision,
+       CASE WHEN (SELECT count(*) FROM relevant) = 0 THEN 0.0
+            ELSE count(r.movie_id) / (SELECT count(*) FROM relevant) END AS recall,
+       CASE WHEN count(r.movie_id) = 0 THEN 0.0
+            ELSE 2 * (count(r.movie_id) / count(t.movie_id)) * (count(r.movie_id) / (SELECT count(*) FROM relevant))
+                 / ((count(r.movie_id) / count(t.movie_id)) + (count(r.movie_id) / (SELECT count(*) FROM relevant)))
+       END AS f1,
+       count(r.movie_id) AS hits
+FROM weights w LEFT JOIN top t USING (cf_weight) LEFT JOIN relevant r USING (user_id, movie_id)
+GROUP BY w.cf_weight""",
+    seed_id=1,
+    before=_FACTOR_CTES + "," + _SPLIT_CTES,
+    after=f"""
+cands AS (SELECT user_id, rank, movie_id, score AS cf_score FROM ({_top_sql(10)})),
+b AS (SELECT min(cf_score) AS lo, max(cf_score) AS hi FROM cands),
+scored AS (
+  SELECT c.user_id, c.movie_id,
+         CASE WHEN b.hi = b.lo THEN 0.5 ELSE (c.cf_score - b.lo) / (b.hi - b.lo) END AS cf_norm,
+         coalesce(s.similarity, 0.0) AS content_score
+  FROM cands c CROSS JOIN b LEFT JOIN sim s USING (movie_id)),
+weights AS (SELECT unnest([{_SWEEP_WEIGHTS}])::DOUBLE AS cf_weight),
+top AS (SELECT * FROM (
+  SELECT w.cf_weight, x.user_id, x.movie_id,
+         row_number() OVER (PARTITION BY w.cf_weight, x.user_id
+                            ORDER BY round(w.cf_weight * x.cf_norm + (1 - w.cf_weight) * x.content_score, 9) DESC,
+                                     x.movie_id) AS rank
+  FROM scored x CROSS JOIN weights w) WHERE rank <= 5)""",
+)
