@@ -1,9 +1,9 @@
 """Item-to-item similarity over the whole catalogue: exact blocked top-k and an approximate search.
 
 Exact: the catalogue's unit TF-IDF vectors are cut into blocks by a hash of
-the movie id; every (block, block) pair meets in one cogroup task that builds
-the two dense block matrices (num_features wide), multiplies them once and
-keeps each movie's best k.  No pair is ever emitted as a row, and memory per
+the movie id; every pair of blocks i <= j meets in one cogroup task that
+builds the two dense block matrices (num_features wide), multiplies them
+once and keeps each movie's best k on both sides (cosine is symmetric).  No pair is ever emitted as a row, and memory per
 task is two blocks and one block-by-block score matrix.  A
 ``WindowGroupLimit`` merge then picks each movie's best k over all blocks.
 
@@ -45,33 +45,42 @@ def _half_up(scores: np.ndarray, decimals: int) -> np.ndarray:
     return np.floor(scores * scale + 0.5) / scale
 
 
+def _top_rows(scores: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray, k: int, same_block: bool) -> pd.DataFrame:
+    """Each row's k best columns (rounded scores, then lower column id); a movie never lists itself."""
+    key = _half_up(scores, SIM_DECIMALS)
+    if same_block:
+        pos = np.searchsorted(col_ids, row_ids)
+        inside = pos < len(col_ids)
+        rows = np.nonzero(inside)[0]
+        hit = rows[col_ids[pos[inside]] == row_ids[inside]]
+        key[hit, pos[hit]] = -np.inf
+    r, c, _ = _select_top(key, k)
+    return pd.DataFrame({"movie_id": row_ids[r], "similar_id": col_ids[c], "similarity": scores[r, c]})
+
+
 def _block_scorer(k: int, width: int):
-    def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """Score one (block i, block j) pair with i <= j and list neighbours for both blocks.
+
+    Cosine is symmetric, so the product of blocks i and j serves the rows of
+    i (against j) and, transposed, the rows of j (against i): every pair of
+    blocks is multiplied once.
+    """
+    def score(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"movie_id": pd.Series([], dtype="int64"), "similar_id": pd.Series([], dtype="int64"),
                               "similarity": pd.Series([], dtype="float64")})
         if left.empty or right.empty:
             return empty
+        same = int(key[0]) == int(key[1])
         right = right.rename(columns={"r_movie_id": "movie_id", "r_buckets": "buckets", "r_weights": "weights"})
+        left = left.sort_values("movie_id", kind="stable").reset_index(drop=True)
         right = right.sort_values("movie_id", kind="stable").reset_index(drop=True)
-        ids = right["movie_id"].to_numpy(dtype=np.int64)
         lids = left["movie_id"].to_numpy(dtype=np.int64)
-        a, b = _dense(left, width), _dense(right, width)
-        out = []
-        chunk = max(1, 4_000_000 // max(1, len(ids)))
-        for start in range(0, len(lids), chunk):
-            stop = min(start + chunk, len(lids))
-            exact = a[start:stop] @ b.T
-            key = _half_up(exact, SIM_DECIMALS)
-            pos = np.searchsorted(ids, lids[start:stop])
-            inside = pos < len(ids)
-            rows = np.nonzero(inside)[0]
-            hit = rows[ids[pos[inside]] == lids[start:stop][inside]]
-            key[hit, pos[hit]] = -np.inf
-            r, c, _ = _select_top(key, k)
-            if len(r):
-                out.append(pd.DataFrame({"movie_id": lids[start + r], "similar_id": ids[c],
-                                         "similarity": exact[r, c]}))
-        return pd.concat(out, ignore_index=True) if out else empty
+        rids = right["movie_id"].to_numpy(dtype=np.int64)
+        product = _dense(left, width) @ _dense(right, width).T
+        out = [_top_rows(product, lids, rids, k, same)]
+        if not same:
+            out.append(_top_rows(np.ascontiguousarray(product.T), rids, lids, k, False))
+        return pd.concat(out, ignore_index=True)
 
     return score
 
@@ -84,27 +93,55 @@ def all_items_top_k(unit: DataFrame, k: int = 10, num_features: int = 1000, bloc
     order by similarity rounded to 6 decimals, then similar_id; zero
     similarities fill the list when fewer than k are non-zero.  With
     ``seeds`` (a ``movie_id`` column) only those movies get lists.
+
+    Without seeds only block pairs i <= j are formed and each serves both
+    directions; with seeds every (seed block, block) pair is scored for the
+    seeds only.
     """
     vectors = unit.select("movie_id", "buckets", "weights")
     n = vectors.count()
     blocks = max(1, math.ceil(n / block))
-    queries = vectors if seeds is None else vectors.join(seeds.select("movie_id").distinct(), "movie_id", "left_semi")
-    left = queries.withColumn("_lb", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int")).withColumn(
-        "_rb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("int"))))
+    bucket = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int")
     # The right side gets its own column names: a cogroup of two frames of one
     # source otherwise loses the right side's value columns.
     right = vectors.select(F.col("movie_id").alias("r_movie_id"), F.col("buckets").alias("r_buckets"),
-                           F.col("weights").alias("r_weights")).withColumn(
-        "_rb", F.pmod(F.xxhash64("r_movie_id"), F.lit(blocks)).cast("int")).withColumn(
-        "_lb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("int"))))
+                           F.col("weights").alias("r_weights"),
+                           F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int").alias("_rb"))
+    if seeds is None:
+        left = vectors.withColumn("_lb", bucket).withColumn(
+            "_rb", F.explode(F.sequence(F.col("_lb"), F.lit(blocks - 1).cast("int"))))
+        right = right.withColumn("_lb", F.explode(F.sequence(F.lit(0).cast("int"), F.col("_rb"))))
+        scorer = _block_scorer(k, num_features)
+    else:
+        queries = vectors.join(seeds.select("movie_id").distinct(), "movie_id", "left_semi")
+        left = queries.withColumn("_lb", F.lit(0).cast("int")).withColumn(
+            "_rb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("int"))))
+        right = right.withColumn("_lb", F.lit(0).cast("int"))
+        scorer = _one_way_scorer(k, num_features)
     partial = (
         left.groupBy("_lb", "_rb").cogroup(right.groupBy("_lb", "_rb"))
-        .applyInPandas(_block_scorer(k, num_features), "movie_id bigint, similar_id bigint, similarity double")
+        .applyInPandas(scorer, "movie_id bigint, similar_id bigint, similarity double")
     )
     order = [F.round("similarity", SIM_DECIMALS).desc(), F.col("similar_id").asc()]
     return rank_within(partial, ["movie_id"], order, k).select("movie_id", "rank", "similar_id", "similarity")
 
 
+def _one_way_scorer(k: int, width: int):
+    """Neighbours of the left rows only (used when only some movies need lists)."""
+    def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"movie_id": pd.Series([], dtype="int64"), "similar_id": pd.Series([], dtype="int64"),
+                              "similarity": pd.Series([], dtype="float64")})
+        if left.empty or right.empty:
+            return empty
+        right = right.rename(columns={"r_movie_id": "movie_id", "r_buckets": "buckets", "r_weights": "weights"})
+        right = right.sort_values("movie_id", kind="stable").reset_index(drop=True)
+        lids = left["movie_id"].to_numpy(dtype=np.int64)
+        rids = right["movie_id"].to_numpy(dtype=np.int64)
+        return _top_rows(_dense(left, width) @ _dense(right, width).T, lids, rids, k, True)
+
+    return score
+
+
 # -- approximate search --------------------------------------------------------------
 
 PROJECTION_DIMS = 128
