@@ -17,7 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.sources.schemas import UPLOAD_LINES
 from reelrank.sources.uploads import first_uploads, judge_rating_lines, upload_summary
-from reelrank.streaming.epochs import read_epochs, write_epoch
+from reelrank.streaming.epochs import maybe_compact, read_table, write_epoch
+
+
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
 
 REGISTRY_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                                 T.StructField("first_upload_id", T.LongType())])
@@ -37,8 +41,10 @@ def start_rating_uploads(spark: SparkSession, source: str, out: str, checkpoint:
     lines = reader.parquet(source).where(F.col("file_kind") == F.lit("ratings"))
 
     def sink(batch: DataFrame, epoch: int) -> None:
+        for table, schema in (("registry", REGISTRY_SCHEMA), ("ratings", PARSED_SCHEMA), ("quarantine", PARSED_SCHEMA)):
+            maybe_compact(spark, out, table, schema, _as_is, epoch)
         batch = batch.persist()
-        registry = read_epochs(spark, out, "registry", REGISTRY_SCHEMA, before=epoch).drop("epoch")
+        registry = read_table(spark, out, "registry", REGISTRY_SCHEMA, _as_is, before=epoch)
         firsts = first_uploads(upload_summary(batch)).join(registry, "file_name", "left_anti")
         # Lines of a newly registered upload, or of a registered one whose lines span batches.
         keep = firsts.select(F.col("first_upload_id").alias("upload_id")).unionByName(
@@ -57,6 +63,6 @@ def start_rating_uploads(spark: SparkSession, source: str, out: str, checkpoint:
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
     """Valid and quarantined rows written so far, one per judged line."""
-    good = read_epochs(spark, out, "ratings", PARSED_SCHEMA)
-    bad = read_epochs(spark, out, "quarantine", PARSED_SCHEMA)
-    return good.unionByName(bad).drop("epoch")
+    good = read_table(spark, out, "ratings", PARSED_SCHEMA, _as_is)
+    bad = read_table(spark, out, "quarantine", PARSED_SCHEMA, _as_is)
+    return good.unionByName(bad)
