@@ -65,8 +65,11 @@ def evaluate(model: FactorModel, data: HoldoutData, k: int = TOP_N, with_counts:
 
     One pass: the labelled ratings are scored with a left join (so they are
     cleaned once) and matched to the recommendations by one full outer join.
+    Only the flow counts need the train rows; otherwise just the test side
+    is joined with the factors.
     """
-    scored = model.score_all(data.labelled)
+    rows = data.labelled if with_counts else data.labelled.where(F.col("split") == F.lit("test"))
+    scored = model.score_all(rows)
     out = metrics.holdout_evaluation(scored, model.recommend(k))
     cols = ["rmse", "precision", "recall", "f1", "recommended", "relevant", "hits"]
     return out if with_counts else out.select(*cols)
