@@ -532,3 +532,15 @@ def user_genre_affinity(spark: SparkSession, base: str) -> DataFrame:
 
     t = Tables(spark, base)
     return stats.user_genre_affinity(cleaning.clean_ratings(t.ratings()), cleaning.latest_movies(t.movies()))
+
+
+def snapshot_recommendation_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How many of each user's top five change between the published factors and a retrain on all clean ratings."""
+    from reelrank.operators import als
+    from reelrank.plans.snapshot import recommendation_drift
+
+    from reelrank.session import materialize
+
+    ratings = Tables(spark, base).ratings()
+    retrained = als.factor_model(als.fit_als(materialize(cleaning.clean_ratings(ratings))))
+    return recommendation_drift(_factor_model(spark, base), retrained, 5)

@@ -74,3 +74,22 @@ def current_version(spark: SparkSession, root: str) -> str | None:
         if f.exists(marker):
             return folder
     return None
+
+
+def recommendation_drift(old, new, k: int = 5) -> DataFrame:
+    """Per user with lists under both models: how many of the k movies stay, and whether the top one stays.
+
+    ``old`` and ``new`` are ``FactorModel``s (for example the published
+    snapshot and a retrain).  One full outer join of the two top-k tables on
+    (user, movie) and one grouped count; users scored by only one model are
+    left out.
+    """
+    a = old.recommend(k).select("user_id", "movie_id", F.col("rank").alias("_a"))
+    b = new.recommend(k).select("user_id", "movie_id", F.col("rank").alias("_b"))
+    both = a.join(b, ["user_id", "movie_id"], "full_outer")
+    per_user = both.groupBy("user_id").agg(
+        F.count("_a").alias("_na"), F.count("_b").alias("_nb"),
+        F.count(F.when(F.col("_a").isNotNull() & F.col("_b").isNotNull(), 1)).alias("kept"),
+        F.max(F.when((F.col("_a") == 1) & (F.col("_b") == 1), True).otherwise(False)).alias("top1_kept"),
+    )
+    return per_user.where((F.col("_na") > 0) & (F.col("_nb") > 0)).select("user_id", "kept", "top1_kept")

@@ -61,3 +61,20 @@ def test_csv_inputs_with_declared_or_inferred_types(spark, scratch):
     assert read_ratings(spark, f"{scratch}/r", "csv").schema == RATINGS
     inferred = read_ratings(spark, f"{scratch}/r", "csv", infer=True)
     assert dict(inferred.dtypes)["rating"] == "double"
+
+
+def test_recommendation_drift_counts_overlap(spark):
+    from reelrank.operators.factors import FactorModel
+    from reelrank.plans.snapshot import recommendation_drift
+
+    items = spark.createDataFrame([(m, [float(m), 1.0]) for m in range(1, 9)], "movie_id long, features array<float>")
+    flipped = spark.createDataFrame([(m, [float(9 - m), 1.0]) for m in range(1, 9)],
+                                    "movie_id long, features array<float>")
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "user_id long, features array<float>")
+    only_old = spark.createDataFrame([(3, [1.0, 1.0])], "user_id long, features array<float>")
+    old = FactorModel(users.unionByName(only_old), items)
+    new = FactorModel(users, flipped)
+    got = {r.user_id: (r.kept, r.top1_kept) for r in recommendation_drift(old, new, 3).collect()}
+    # user 1 prefers large ids under the old vectors and small ids under the new ones;
+    # user 2 sees equal scores everywhere, so both lists are the three smallest ids.
+    assert got == {1: (0, False), 2: (3, True)}
