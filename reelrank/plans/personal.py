@@ -57,3 +57,39 @@ def personal_hybrid(model: FactorModel, movies: DataFrame, train: DataFrame, k:
     blended = hybrid.blend(scored, cf_weight, content_weight)
     ranked = rank_within(blended.drop("rank"), ["user_id"], hybrid.hybrid_order())
     return hybrid_output(ranked, movies)
+
+
+def _personal_sql() -> str:
+    from reelrank.operators.cleaning import MOVIES_LATEST_VERSION_SQL
+    from reelrank.operators.tfidf import _content_sql
+    from reelrank.plans.fixed_model import _FACTOR_CTES, _SPLIT_CTES, _top_sql
+
+    return _content_sql(
+        """SELECT x.user_id,
+       row_number() OVER (PARTITION BY x.user_id ORDER BY round(x.hybrid_score, 9) DESC, x.movie_id) AS rank,
+       x.movie_id, m.title, CASE WHEN m.movie_id IS NULL THEN NULL ELSE coalesce(m.genres, '') END AS genres,
+       x.cf_score, x.content_score, x.hybrid_score
+FROM blended x LEFT JOIN latest m USING (movie_id)""",
+        before=_FACTOR_CTES + "," + _SPLIT_CTES,
+        after=f"""
+cands AS (SELECT user_id, movie_id, score AS cf_score FROM ({_top_sql(10)})),
+b AS (SELECT min(cf_score) AS lo, max(cf_score) AS hi FROM cands),
+likes AS (SELECT user_id, movie_id FROM split WHERE split = 'train' AND rating >= 4.0),
+summed AS (SELECT l.user_id, u.bucket, sum(u.weight) AS w FROM likes l JOIN unit u USING (movie_id)
+           GROUP BY l.user_id, u.bucket),
+norms AS (SELECT user_id, sqrt(sum(w * w)) AS n FROM summed GROUP BY user_id),
+profile AS (SELECT s.user_id, s.bucket, s.w / n.n AS w FROM summed s JOIN norms n USING (user_id) WHERE n.n > 0),
+dots AS (SELECT c.user_id, c.movie_id, sum(u.weight * p.w) AS s
+         FROM cands c JOIN unit u USING (movie_id) JOIN profile p ON p.user_id = c.user_id AND p.bucket = u.bucket
+         GROUP BY c.user_id, c.movie_id),
+scored AS (
+  SELECT c.user_id, c.movie_id, c.cf_score,
+         CASE WHEN b.hi = b.lo THEN 0.5 ELSE (c.cf_score - b.lo) / (b.hi - b.lo) END AS cf_norm,
+         coalesce(d.s, 0.0) AS content_score
+  FROM cands c CROSS JOIN b LEFT JOIN dots d USING (user_id, movie_id)),
+latest AS ({MOVIES_LATEST_VERSION_SQL}),
+blended AS (SELECT *, 0.7 * cf_norm + 0.3 * content_score AS hybrid_score FROM scored)""",
+    )
+
+
+PER_USER_SEED_HYBRID_SQL = _personal_sql()
