@@ -18,6 +18,8 @@ from reelrank.llm.workers import once_per_worker
 
 #: The published split pattern of byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Encoded words remembered per Python worker beside the pieces that hold them.
+REMEMBERED_WORDS = 500_000
 _NO_PAIR = 1 << 62
 
 
@@ -45,6 +47,7 @@ class BytePairCodec:
         self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
         self._split = regex.compile(SPLIT_PATTERN)
         self._cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self._merged: dict[bytes, bytes] = {}
         self._memory = PieceMemory(lambda pieces: [self._encode_piece(p) for p in pieces])
 
     def encode(self, text: str) -> array:
@@ -57,8 +60,16 @@ class BytePairCodec:
 
     def _encode_piece(self, piece: str) -> bytes:
         ids = array("I")
+        if len(self._merged) > REMEMBERED_WORDS:
+            self._merged.clear()
         for word in self.words(piece):
-            ids.extend([word] if isinstance(word, int) else self.merge(word))
+            if isinstance(word, int):
+                ids.append(word)
+                continue
+            merged = self._merged.get(word)
+            if merged is None:
+                merged = self._merged[word] = array("I", self.merge(word)).tobytes()
+            ids.frombytes(merged)
         return ids.tobytes()
 
     def words(self, text: str) -> Iterator[int | bytes]:

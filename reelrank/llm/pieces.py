@@ -12,24 +12,15 @@ from collections.abc import Callable, Iterable
 from typing import Any
 
 #: Pieces remembered per Python worker; beyond it the memory is emptied and filled anew.
-REMEMBERED_PIECES = 500_000
-
-
-def merged_pieces(text: str) -> list[str]:
-    """The pieces of a text that may hold runs of white space; joined, they are the text."""
-    pieces = []
-    current, *rest = text.split(" ")
-    for word in rest:
-        if current and word and not current[-1].isspace() and not word[0].isspace():
-            pieces.append(current)
-            current = " " + word
-        else:
-            current += " " + word
-    return [*pieces, current]
+REMEMBERED_PIECES = 1_000_000
 
 
 class PieceMemory:
-    """Maps every piece of a text to a value, calling ``compute`` for a list of unseen pieces at a time."""
+    """Maps every piece of a text to a value.
+
+    ``compute`` takes a list and returns a value for each entry: a single text
+    of any kind, or unseen pieces that each are one space and a word.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[Any]], size: int = REMEMBERED_PIECES):
         self._compute = compute
@@ -48,10 +39,11 @@ class PieceMemory:
             self._learn(unseen)
         values = list(map(self._after_space.__getitem__, rest))
         if None in values or (rest and first and first[-1].isspace()):
-            return list(self._compute(merged_pieces(text)))
+            return list(self._compute([text]))  # runs of white space: taken as a whole
         return [*self._compute([first]), *values]
 
     def _learn(self, words: set[str]) -> None:
         whole = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
         self._after_space.update(dict.fromkeys(words))
-        self._after_space.update(zip(whole, self._compute([" " + w for w in whole]), strict=True))
+        if whole:
+            self._after_space.update(zip(whole, self._compute([" " + w for w in whole]), strict=True))

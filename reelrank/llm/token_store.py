@@ -31,6 +31,9 @@ RULES_PER_PASS = 2048
 #: A pair must occur this often in a block to get a symbol.
 LEAST_USES = 16
 
+#: The character that stands for a space in byte-level vocabularies.
+SPACE = "\u0120"
+
 BLOCK_SCHEMA = (
     "part int, first_token long, n_tokens long, first_doc_id long, last_doc_id long, doc_ids binary, doc_tokens binary, "
     "vocabulary_size int, rules binary, rule_tokens binary, symbol_bytes int, symbols binary"
@@ -55,8 +58,10 @@ def compress(ids: np.ndarray, size: int) -> Grammar:
     symbols = ids.astype(np.uint32)
     rules = np.empty((0, 2), np.uint32)
     spans = np.ones(size, np.int64)
+    # Pairs are compared as one number, as narrow as the symbols allow.
+    wide, bits = (np.uint32, 16) if size + PASSES * RULES_PER_PASS <= 1 << 16 else (np.uint64, 32)
     for _ in range(PASSES):
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        pairs = symbols[:-1].astype(wide) << wide(bits) | symbols[1:].astype(wide)
         ordered = np.sort(pairs)
         starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.empty(0, np.int64)
         uses = np.diff(np.r_[starts, len(ordered)])
@@ -64,14 +69,17 @@ def compress(ids: np.ndarray, size: int) -> Grammar:
         if not len(often):
             break
         chosen = np.sort(ordered[starts[often[np.argsort(-uses[often], kind="stable")[:RULES_PER_PASS]]]])
-        rule = np.searchsorted(chosen, pairs)
-        rule[rule == len(chosen)] = 0
-        hits = np.flatnonzero(chosen[rule] == pairs)
+        new = np.stack([chosen >> wide(bits), chosen & wide((1 << bits) - 1)], axis=1).astype(np.uint32)
+        opens, closes = np.zeros((2, size + len(rules)), bool)
+        opens[new[:, 0]] = closes[new[:, 1]] = True
+        hits = np.flatnonzero(opens[symbols[:-1]] & closes[symbols[1:]])
+        rule = np.minimum(np.searchsorted(chosen, pairs[hits]), len(chosen) - 1)
+        found = chosen[rule] == pairs[hits]
+        hits, rule = hits[found], rule[found]
         run_starts = np.flatnonzero(np.r_[True, np.diff(hits) > 1])
         in_run = np.arange(len(hits)) - np.repeat(run_starts, np.diff(np.r_[run_starts, len(hits)]))
-        hits = hits[in_run % 2 == 0]
-        new = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-        symbols[hits] = (size + len(rules) + rule[hits]).astype(np.uint32)
+        hits, rule = hits[in_run % 2 == 0], rule[in_run % 2 == 0]
+        symbols[hits] = (size + len(rules) + rule).astype(np.uint32)
         symbols = np.delete(symbols, hits + 1)
         rules = np.concatenate([rules, new])
         spans = np.r_[spans, spans[new].sum(axis=1)]
@@ -104,10 +112,19 @@ def _tokenizer(path: str) -> tuple[PieceMemory, int]:
 
     tokenizer = Tokenizer.from_file(path)
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    size = tokenizer.get_vocab_size(with_added_tokens=True)
+    opens = np.array([tokenizer.id_to_token(i).startswith(SPACE) for i in range(size)])
 
-    return PieceMemory(encode), tokenizer.get_vocab_size(with_added_tokens=True)
+    def encode(pieces: list[str]) -> list[bytes]:
+        ids = np.array(tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0].ids, np.uint32)
+        raw = ids.tobytes()
+        if len(pieces) == 1:
+            return [raw]
+        # Each piece has one space, at its start, so the tokens that open with one tell the pieces apart.
+        starts = (4 * np.flatnonzero(opens[ids])).tolist()
+        return [raw[a:b] for a, b in zip(starts, [*starts[1:], len(raw)], strict=True)]
+
+    return PieceMemory(encode), size
 
 
 def _block(part: int, first: int, documents: list[tuple[int, bytes]], size: int) -> dict:
