@@ -22,7 +22,7 @@ MOST_REPEATS = 3
 #: Newton steps; each far one moves a tilt by about 1, the last few double the exact digits.
 NEWTON_STEPS = 60
 #: Documents rounded together; larger sources are split.
-GROUP_ROWS = 50_000
+GROUP_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
