@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,6 +24,7 @@ CHAT_TEMPLATE = (
 )
 #: Characters after which a row of output is closed; long conversations take several rows.
 PIECE_CHARS = 1 << 20
+OUTPUT_ROWS = 1_000
 PIECES = "conv_id long, piece long, formatted string, loss_spans array<struct<start: long, end: long>>"
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
@@ -63,7 +64,7 @@ def format_conversations(conversations: DataFrame, template: str = CHAT_TEMPLATE
     from the start of the piece.
     """
 
-    def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         run = Compiler({"escape": escape, "one_line": one_line}).compile(template)
         for conv_id, rows in groupby(_turns(batches), key=lambda row: row[0]):
             piece, size, texts, spans = 0, 0, [], []
@@ -73,10 +74,21 @@ def format_conversations(conversations: DataFrame, template: str = CHAT_TEMPLATE
                     spans.append({"start": size, "end": size + len(text)})
                 size += len(text)
                 if size >= PIECE_CHARS:
-                    yield pd.DataFrame({"conv_id": [conv_id], "piece": [piece], "formatted": ["".join(texts)], "loss_spans": [spans]})
+                    yield conv_id, piece, "".join(texts), spans
                     piece, size, texts, spans = piece + 1, 0, [], []
             if texts:
-                yield pd.DataFrame({"conv_id": [conv_id], "piece": [piece], "formatted": ["".join(texts)], "loss_spans": [spans]})
+                yield conv_id, piece, "".join(texts), spans
+
+    def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for row in pieces(batches):
+            held.append(row)
+            size += len(row[2])
+            if size >= PIECE_CHARS:
+                yield pd.DataFrame(held, columns=["conv_id", "piece", "formatted", "loss_spans"])
+                held, size = [], 0
+        if held:
+            yield pd.DataFrame(held, columns=["conv_id", "piece", "formatted", "loss_spans"])
 
     ordered = conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
@@ -106,7 +118,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     loss_sha256 all text inside the loss spans without escapes.
     """
 
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         rows = (row for batch in batches for row in batch.itertuples(index=False))
         for conv_id, pieces in groupby(rows, key=lambda row: row.conv_id):
             seen, said = hashlib.sha256(), hashlib.sha256()
@@ -125,6 +137,10 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             for role, text in read_turns(texts()):
                 turns += 1
                 seen.update(f"{role}\n{text}\n".encode())
-            yield pd.DataFrame([(conv_id, turns, seen.hexdigest(), learned, said.hexdigest(), size)], columns=[c.split()[0] for c in DIGESTS.split(", ")])
+            yield conv_id, turns, seen.hexdigest(), learned, said.hexdigest(), size
+
+    def tables(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batched(digests(batches), OUTPUT_ROWS):
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in DIGESTS.split(", ")])
 
-    return formatted.mapInPandas(digest, DIGESTS)
+    return formatted.mapInPandas(tables, DIGESTS)
