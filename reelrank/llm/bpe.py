@@ -19,7 +19,7 @@ from reelrank.llm.workers import once_per_worker
 #: The published split pattern of byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words remembered per Python worker beside the pieces that hold them.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 _NO_PAIR = 1 << 62
 
 

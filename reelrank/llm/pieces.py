@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 from typing import Any
 
 #: Pieces remembered per Python worker; beyond it the memory is emptied and filled anew.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 600_000
 
 
 class PieceMemory:

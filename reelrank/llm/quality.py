@@ -38,20 +38,29 @@ class Vocabularies:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self._bpe = tiktoken.Encoding("multilingual", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-        self._fallback = np.array([self._pieces.is_byte(i) for i in range(self._pieces.get_piece_size())])
+        self._is_byte = [self._pieces.is_byte(i) for i in range(self._pieces.get_piece_size())]
+        self._opens = np.zeros(1 << 16, bool)
+        self._opens[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
         self._tokens: dict[bytes, bytes] = {}
         self._counts: dict[bytes, complex] = {}
 
+    def _learn(self, words: list[bytes]) -> None:
+        texts = [word.decode() for word in words]
+        ids = np.array(self._bpe.encode_ordinary(" " + " ".join(texts)), np.uint16)
+        # Words hold no spaces, so the tokens that open with one tell them apart.
+        starts, raw = (2 * np.flatnonzero(self._opens[ids])).tolist(), ids.tobytes()
+        for word, start, end, pieces in zip(words, starts, [*starts[1:], len(raw)], self._pieces.encode(texts, num_threads=1), strict=True):
+            self._tokens[word] = raw[start:end]
+            self._counts[word] = complex(len(pieces), sum(map(self._is_byte.__getitem__, pieces)))
+
     def read(self, words: list[bytes]) -> tuple[np.ndarray, int, int]:
         """Token ids of a list of words, their number of pieces, and how many of these stand for single bytes."""
         if len(self._tokens) > REMEMBERED_WORDS:
             self._tokens.clear()
             self._counts.clear()
-        for word in set(words).difference(self._tokens):
-            text = word.decode()
-            self._tokens[word] = np.array(self._bpe.encode_ordinary(" " + text), np.uint16).tobytes()
-            pieces = self._pieces.encode(text)
-            self._counts[word] = complex(len(pieces), int(self._fallback[pieces].sum()))
+        unseen = list(set(words).difference(self._tokens))
+        if unseen:
+            self._learn(unseen)
         total = sum(map(self._counts.__getitem__, words))
         return np.frombuffer(b"".join(map(self._tokens.__getitem__, words)), np.uint16), int(total.real), int(total.imag)
 

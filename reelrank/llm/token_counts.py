@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.bpe import BytePairCodec
+from reelrank.llm.bpe import REMEMBERED_WORDS, BytePairCodec
 from reelrank.llm.pieces import PieceMemory
 from reelrank.llm.workers import once_per_worker
 
@@ -146,13 +146,24 @@ class TokenCounter:
     """Counts the tokens of whole texts."""
 
     def __init__(self, path: str):
-        bpe = once_per_worker(BytePairCodec, path)
+        bpe = BytePairCodec(path)
         transducer = CountingTransducer(bpe)
+        counted: dict[int | bytes, int] = {}
 
         def count(piece: str) -> int:
-            return sum(1 if isinstance(word, int) else transducer.count(word) for word in bpe.words(piece))
-
-        self._memory = PieceMemory(lambda pieces: map(count, pieces))
+            total = 0
+            for word in bpe.words(piece):
+                if word not in counted:
+                    counted[word] = 1 if isinstance(word, int) else transducer.count(word)
+                total += counted[word]
+            return total
+
+        def count_all(pieces: list[str]) -> list[int]:
+            if len(counted) > REMEMBERED_WORDS:
+                counted.clear()
+            return list(map(count, pieces))
+
+        self._memory = PieceMemory(count_all)
 
     def _tokens(self, text: str) -> int:
         return sum(self._memory.values(text))
