@@ -114,7 +114,7 @@ class Compiler:
             case ast.Name(id=name):
                 return lambda names: names[name]
             case ast.Attribute(value=of, attr=key) | ast.Subscript(value=of, slice=ast.Constant(value=key)):
-                parts, combine = [of], lambda value: value[key] if isinstance(value, Mapping) else None
+                parts, combine = [of], lambda value: value.get(key) if isinstance(value, Mapping) else None
             case ast.BinOp(left=value, op=ast.BitOr(), right=ast.Name(id=name)) if name in self._filters:
                 parts, combine = [value], self._filters[name]
             case ast.BinOp(left=a, op=ast.Add(), right=b):
