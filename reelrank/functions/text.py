@@ -32,7 +32,7 @@ def whitespace_tokens(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     lowered = F.lower(text)
-    trimmed = F.regexp_replace(lowered, ASCII_SPACE_CLASS + "+$", "")
+    trimmed = F.regexp_replace(lowered, ASCII_SPACE_CLASS + "+\\z", "")
     return (
         F.when(lowered == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))
@@ -48,7 +48,7 @@ def field_values(col: str, prefix: str, split_pipes: bool) -> Column:
     raw = F.split(F.col(col), "\\|", -1) if split_pipes else F.array(F.col(col))
     cleaned = F.transform(
         raw,
-        lambda v: F.lower(F.regexp_replace(v, "^" + ASCII_SPACE_CLASS + "+|" + ASCII_SPACE_CLASS + "+$", "")),
+        lambda v: F.lower(F.regexp_replace(v, "^" + ASCII_SPACE_CLASS + "+|" + ASCII_SPACE_CLASS + "+\\z", "")),
     )
     kept = F.filter(cleaned, lambda v: (v != F.lit("")) & (v != F.lit(NO_GENRES)))
     return F.transform(kept, lambda v: F.concat(F.lit(prefix), v))
@@ -71,6 +71,6 @@ def normalised_genres(col: str = "genres") -> Column:
     """Distinct genres of a pipe list: trimmed, lower-cased, empties and the marker dropped."""
     raw = F.split(F.coalesce(F.col(col), F.lit("")), "\\|", -1)
     cleaned = F.transform(
-        raw, lambda v: F.lower(F.regexp_replace(v, "^" + ASCII_SPACE_CLASS + "+|" + ASCII_SPACE_CLASS + "+$", ""))
+        raw, lambda v: F.lower(F.regexp_replace(v, "^" + ASCII_SPACE_CLASS + "+|" + ASCII_SPACE_CLASS + "+\\z", ""))
     )
     return F.array_distinct(F.filter(cleaned, lambda v: (v != F.lit("")) & (v != F.lit(NO_GENRES))))

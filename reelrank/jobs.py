@@ -170,6 +170,21 @@ def fixed_model_top5_exclude_seen(spark: SparkSession, base: str) -> DataFrame:
                                seen=train.select("user_id", "movie_id"))
 
 
+def seen_rate_by_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Per rank of the five best movies, the share that the user already rated in train."""
+    from reelrank.plans.fixed_model import seen_rates
+
+    return seen_rates(_factor_model(spark, base), _holdout(spark, base).train)
+
+
+def cold_user_genre_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Five most-rated movies of liked genres for every user without factors."""
+    from reelrank.plans import cold_users
+
+    t = Tables(spark, base)
+    return cold_users.cold_user_genre_recommendations(t.ratings(), t.movies(), t.user_factors())
+
+
 def candidate_score_range(spark: SparkSession, base: str) -> DataFrame:
     """Global min and max cf_score over all users' hybrid candidates."""
     from reelrank.operators.hybrid import score_range
@@ -502,11 +517,11 @@ def approx_similar_items(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_top10_recommendations(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate ten best movies per factored user, scored against a bounded candidate pool."""
-    from reelrank.operators.topk import approx_top_k_by_dot
+    """Ten best movies per factored user without scoring the movies whose vectors are too short to matter."""
+    from reelrank.operators.topk import top_k_by_dot
 
     model = _factor_model(spark, base)
-    return approx_top_k_by_dot(model.users, model.items, 10).withColumnRenamed("score", "cf_score")
+    return top_k_by_dot(model.users, model.items, 10).withColumnRenamed("score", "cf_score")
 
 
 def per_user_seed_hybrid(spark: SparkSession, base: str) -> DataFrame:

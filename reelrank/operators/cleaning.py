@@ -37,15 +37,13 @@ def drop_incomplete(ratings: DataFrame) -> DataFrame:
 def latest_per_pair(ratings: DataFrame) -> DataFrame:
     """One row per (user_id, movie_id): greatest ts (null lowest), then greatest rating.
 
-    Two hash aggregations, each with map-side partial results: the first
-    keeps the highest rating per (pair, ts) -- exact copies and double
-    submits collapse before any shuffle -- and the second takes the rating
-    of the greatest ts, which is now unique per pair.  A pair holding a
-    large share of the rows is therefore combined inside every task.  The
-    result does not depend on row order or partitioning.
+    The rows are dealt by pair once; both hash aggregations then run where
+    the pair already lies.  The first keeps the highest rating per (pair,
+    ts), the second takes the rating of the greatest ts, which is now unique
+    per pair.  The result does not depend on row order or partitioning.
     """
     keyed = ratings.select(*RATING_KEY, "rating", F.coalesce(F.col("ts"), F.lit(LONG_MIN)).alias("_k"))
-    per_ts = keyed.groupBy(*RATING_KEY, "_k").agg(F.max("rating").alias("rating"))
+    per_ts = keyed.repartition(*RATING_KEY).groupBy(*RATING_KEY, "_k").agg(F.max("rating").alias("rating"))
     best = per_ts.groupBy(*RATING_KEY).agg(F.max_by("rating", "_k").alias("rating"), F.max("_k").alias("_k"))
     ts = F.when(F.col("_k") == F.lit(LONG_MIN), F.lit(None).cast("bigint")).otherwise(F.col("_k"))
     return best.select(*RATING_KEY, "rating", ts.alias("ts"))

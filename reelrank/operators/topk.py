@@ -68,6 +68,23 @@ def _mask_seen(scores: np.ndarray, seen_lists, ids: np.ndarray) -> None:
     scores[rows[match], pos[match]] = -np.inf
 
 
+def _depth_needed(users: np.ndarray, items: np.ndarray, longest: np.ndarray, k: int, slack: float) -> np.ndarray:
+    """How many of the longest movie vectors can hold each user's k best.
+
+    A score is at most the product of both lengths.  The k-th best score among
+    the longest vectors therefore rules out all movies that are too short to
+    reach it, whatever their direction.
+    """
+    start = longest[: max(256, 4 * k)]
+    if len(start) == len(longest):
+        return np.full(len(users), len(longest))
+    kth = np.partition(users @ items[start].T, len(start) - k, axis=1)[:, len(start) - k] - slack
+    reach = np.linalg.norm(users, axis=1)
+    shortest = np.where(kth > 0, kth / np.maximum(reach, 1e-300), 0.0) * (1 - 1e-9)
+    lengths = np.linalg.norm(items[longest], axis=1)
+    return np.maximum(np.searchsorted(-lengths, -shortest, side="right"), len(start))
+
+
 def _score_blocks(k: int, user_col: str, item_col: str, with_seen: bool, decimals: int | None = None):
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({user_col: pd.Series([], dtype="int64"), item_col: pd.Series([], dtype="int64"),
@@ -81,10 +98,21 @@ def _score_blocks(k: int, user_col: str, item_col: str, with_seen: bool, decimal
         uids = left[user_col].to_numpy(dtype=np.int64)
         seen = left["_seen"].to_numpy() if with_seen else None
         chunk = max(1, SCORE_CELLS // max(1, len(ids)))
+        all_ids, depth = ids, None
+        if seen is None:
+            # Users that need few movies come first, so whole chunks stay short.
+            longest = np.argsort(-np.linalg.norm(items, axis=1), kind="stable")
+            slack = 0.0 if decimals is None else 10.0 ** -decimals
+            depth = np.concatenate([_depth_needed(users[i : i + chunk], items, longest, k, slack) for i in range(0, len(uids), chunk)])
+            order = np.argsort(depth, kind="stable")
+            users, uids, depth = users[order], uids[order], depth[order]
         out = []
         for start in range(0, len(uids), chunk):
             stop = min(start + chunk, len(uids))
-            s = users[start:stop] @ items.T
+            # In id order, as ties go to the smaller id.
+            near = slice(None) if depth is None else np.sort(longest[: depth[stop - 1]])
+            ids = all_ids[near]
+            s = users[start:stop] @ items[near].T
             if seen is not None:
                 _mask_seen(s, seen[start:stop], ids)
             # Selection may use scores rounded half up, so engine noise never reorders ties.
@@ -155,30 +183,3 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, *, user_col: str =
         partial = rank_within(partial.drop("rank"), [user_col], [score.desc(), F.col(item_col).asc()], k)
     return partial.select(user_col, "rank", item_col, "score")
 
-
-POOL_PER_DIMENSION = 200
-
-
-def candidate_pool(items: DataFrame, per_dimension: int = POOL_PER_DIMENSION, item_col: str = "movie_id") -> DataFrame:
-    """Movies strong in some latent dimension or in overall norm.
-
-    For non-negative factors a user's best movies are large in the
-    dimensions the user weighs most, so the union of the ``per_dimension``
-    largest movies of every dimension, plus the largest norms, holds most
-    users' top lists.  The pool is at most (rank + 1) * per_dimension
-    movies whatever the catalogue size.
-    """
-    from reelrank.functions.vectors import squared_norm
-
-    per_dim = items.select(item_col, F.posexplode("features").alias("_dim", "_v"))
-    by_norm = items.select(item_col, F.lit(-1).alias("_dim"), squared_norm("features").alias("_v"))
-    ranked = rank_within(per_dim.unionByName(by_norm), ["_dim"],
-                         [F.col("_v").desc(), F.col(item_col).asc()], per_dimension)
-    return ranked.select(item_col).distinct()
-
-
-def approx_top_k_by_dot(users: DataFrame, items: DataFrame, k: int, per_dimension: int = POOL_PER_DIMENSION,
-                        user_col: str = "user_id", item_col: str = "movie_id") -> DataFrame:
-    """Each user's k best movies among a bounded candidate pool, scored exactly."""
-    pool = items.join(candidate_pool(items, per_dimension, item_col), item_col, "left_semi")
-    return top_k_by_dot(users, pool, k, user_col=user_col, item_col=item_col)

@@ -22,6 +22,7 @@ was cut short is simply redone, since its folder is overwritten.
 from __future__ import annotations
 
 import math
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from reelrank.streaming.epochs import path_exists
 
 TABLE_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint"
 COMPACT_EVERY = 30
+EPOCH = date(1970, 1, 1)
 
 
 def load_date() -> F.Column:
@@ -99,7 +101,10 @@ def merge_daily_loads(ratings: DataFrame, root: str, max_steps: int | None = Non
         if stop_after is not None and n >= stop_after:
             return current_table(spark, root)
         step += 1
-        batch = clean_ratings(dated.where(F.col("_load").isin(chunk)).drop("_load"))
+        # The range is pushed to the scan, which skips files and row groups of other days.
+        first, behind = ((day - EPOCH).days * 86_400 for day in (chunk[0], chunk[-1] + timedelta(days=1)))
+        near = F.col("loaded_at").between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(behind)))
+        batch = clean_ratings(dated.where(near & F.col("_load").isin(chunk)).drop("_load"))
         batch.write.mode("overwrite").parquet(f"{root}/deltas/step={step}")
         entries = spark.createDataFrame([(d, step) for d in chunk], "batch_date date, step int")
         entries.write.mode("append").parquet(f"{root}/applied")

@@ -60,6 +60,14 @@ def hybrid_output(rescored: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def seen_rates(model: FactorModel, train: DataFrame, k: int = TOP_N) -> DataFrame:
+    """Per rank: recommended rows, those the user rated in train, and their share."""
+    seen = train.select("user_id", "movie_id").withColumn("seen", F.lit(1))
+    marked = model.recommend(k).join(seen, ["user_id", "movie_id"], "left")
+    counts = marked.groupBy("rank").agg(F.count("*").alias("recommended"), F.count("seen").alias("seen"))
+    return counts.withColumn("seen_rate", F.col("seen") / F.col("recommended"))
+
+
 def evaluate(model: FactorModel, data: HoldoutData, k: int = TOP_N, with_counts: bool = False) -> DataFrame:
     """RMSE on scorable test rows plus micro precision, recall and F1 of the top k.
 

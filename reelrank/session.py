@@ -63,6 +63,7 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
     base = checkpoint_dir(spark)
     if not base:
-        # The warehouse folder is the cluster's shared table location.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_reelrank_scratch"
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from reelrank.sources import schemas
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType | None, fmt: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType | None, fmt: str, multi_line: bool = True) -> DataFrame:
     if fmt == "parquet":
         df = spark.read.parquet(path)
         # Project to the declared columns and types; extra columns are ignored.
@@ -26,7 +26,7 @@ def _read(spark: SparkSession, path: str, schema: T.StructType | None, fmt: str)
         return (
             reader
             .option("header", True)
-            .option("multiLine", True)
+            .option("multiLine", multi_line)  # else large files are split among tasks
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
             .csv(path)
@@ -46,7 +46,7 @@ def read_movies(spark: SparkSession, path: str, fmt: str = "parquet", infer: boo
 
 def read_ratings(spark: SparkSession, path: str, fmt: str = "parquet", infer: bool = False) -> DataFrame:
     """The ratings log; ``infer=True`` lets Spark infer CSV column types (an extra pass over the files)."""
-    return _read(spark, path, None if infer and fmt == "csv" else schemas.RATINGS, fmt)
+    return _read(spark, path, None if infer and fmt == "csv" else schemas.RATINGS, fmt, multi_line=False)
 
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:

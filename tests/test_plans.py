@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from reelrank import jobs
+from reelrank.operators.cleaning import clean_ratings
 from reelrank.operators.ranking import rank_within
 from tests.conftest import data_dir
 
@@ -30,3 +31,9 @@ def test_scan_reads_only_needed_columns(spark):
     plan = plan_of(jobs.user_rating_stats(spark, data_dir("sf0.001")))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "loaded_at" not in schema
+
+
+def test_clean_ratings_shuffle_once(spark):
+    ratings = spark.read.parquet(data_dir("sf0.001") + "/ratings.parquet")
+    plan = clean_ratings(ratings)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

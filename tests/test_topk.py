@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from reelrank.operators.similarity import all_items_top_k
-from reelrank.operators.topk import approx_top_k_by_dot, top_k_by_dot
+from reelrank.operators.topk import _depth_needed, top_k_by_dot
 
 
 def brute_top_k(users, items, k, seen=None):
@@ -54,16 +54,17 @@ def test_fewer_items_than_k(spark):
     assert len(got) == 6
 
 
-def test_approx_pool_reports_exact_scores(spark):
-    rng = np.random.default_rng(2)
-    users, items, udf, idf = frames(spark, rng, 30, 60, levels=16)
-    exact = {(r.user_id, r.movie_id) for r in top_k_by_dot(udf, idf, 10).collect()}
-    approx = approx_top_k_by_dot(udf, idf, 10, per_dimension=8).collect()
-    for r in approx:
-        assert r.score == pytest.approx(float(np.dot(users[r.user_id], items[r.movie_id])))
-    found = {(r.user_id, r.movie_id) for r in approx}
-    assert len(found & exact) / len(exact) > 0.8
-    assert all(sum(1 for r in approx if r.user_id == u) == 10 for u in users)
+def test_short_vectors_are_skipped_without_loss(spark):
+    draw = np.random.default_rng(2)
+    items = draw.random((3000, 8)) ** 4 * draw.random((3000, 1))
+    users = draw.random((40, 8)) ** 3
+    longest = np.argsort(-np.linalg.norm(items, axis=1))
+    assert _depth_needed(users, items, longest, 10, 0.0).mean() < 2500
+    frames_of = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], f"{name} long, features array<double>")
+                 for x, name in ((users, "user_id"), (items, "movie_id"))]
+    got = {(r.user_id, r["rank"]): r.movie_id for r in top_k_by_dot(*frames_of, 10).collect()}
+    best = np.argsort(-(users @ items.T), axis=1, kind="stable")[:, :10]
+    assert got == {(u, n + 1): int(m) for u, row in enumerate(best) for n, m in enumerate(row)}
 
 
 def test_all_items_top_k_equals_brute_force(spark):
