@@ -20,6 +20,8 @@ from reelrank.llm.workers import once_per_worker
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded words remembered per Python worker beside the pieces that hold them.
 REMEMBERED_WORDS = 200_000
+#: Documents whose ids are returned together.
+OUTPUT_ROWS = 500
 _NO_PAIR = 1 << 62
 
 
@@ -156,8 +158,10 @@ def encoded(text: Column, vocabulary: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = once_per_worker(BytePairCodec, vocabulary)
         for texts in batches:
-            ids = [bpe.encode(value or "") for value in texts]
-            restored = [bpe.decode(x) == (value or "") for x, value in zip(ids, texts, strict=True)]
-            yield pd.DataFrame({"ids": [np.asarray(x, np.int32) for x in ids], "restored": restored})
+            for start in range(0, len(texts), OUTPUT_ROWS):
+                part = texts.iloc[start : start + OUTPUT_ROWS]
+                ids = [bpe.encode(value or "") for value in part]
+                restored = [bpe.decode(x) == (value or "") for x, value in zip(ids, part, strict=True)]
+                yield pd.DataFrame({"ids": [np.asarray(x, np.int32) for x in ids], "restored": restored})
 
     return encode(text)
