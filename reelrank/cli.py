@@ -69,10 +69,11 @@ def hybrid_top10(spark, args):
 def als_evaluate(spark, args):
     from reelrank.operators.metrics import metrics_table
     from reelrank.plans.collaborative import TrainedModel, evaluation, holdout_data
+    from reelrank.session import materialize
 
     ratings = _ratings(spark, args)
     trained = TrainedModel(ratings, data=holdout_data(ratings))
-    table = metrics_table(evaluation(trained))
+    table = materialize(metrics_table(evaluation(trained)))
     if args.out:
         csv_io.write_csv(table, args.out)
     for row in table.collect():  # four rows

@@ -135,6 +135,13 @@ def _holdout(spark: SparkSession, base: str):
     return HoldoutData(Tables(spark, base).ratings())
 
 
+def _saved_holdout(spark: SparkSession, base: str):
+    """Holdout data read and cleaned once, for jobs that use several parts of it."""
+    from reelrank.plans.collaborative import holdout_data
+
+    return holdout_data(Tables(spark, base).ratings())
+
+
 def fixed_model_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Holdout ratings scored by the published factors; unknown users or movies dropped."""
     return _factor_model(spark, base).predict(_holdout(spark, base).test)
@@ -350,21 +357,21 @@ def ratings_quality_report(spark: SparkSession, base: str) -> DataFrame:
 
 def cold_start_test_rows(spark: SparkSession, base: str) -> DataFrame:
     """Test ratings whose user or movie has no train row."""
-    return _holdout(spark, base).cold_test()
+    return _saved_holdout(spark, base).cold_test()
 
 
 def global_mean_baseline_rmse(spark: SparkSession, base: str) -> DataFrame:
     """Holdout RMSE of always predicting the train mean."""
     from reelrank.plans.baselines import global_mean_rmse
 
-    return global_mean_rmse(_holdout(spark, base))
+    return global_mean_rmse(_saved_holdout(spark, base))
 
 
 def popularity_baseline_evaluation(spark: SparkSession, base: str) -> DataFrame:
     """Precision, recall and F1 of recommending the five most-rated train movies to everyone."""
     from reelrank.plans.baselines import popularity_evaluation
 
-    return popularity_evaluation(_holdout(spark, base))
+    return popularity_evaluation(_saved_holdout(spark, base))
 
 
 # -- ALS trained on the train split ----------------------------------------------------
@@ -418,6 +425,13 @@ def als_holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
     return evaluation(_trained(spark, base))
 
 
+def hybrid_holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """Holdout precision, recall and F1 of the trained hybrid's five best movies, with the fit's RMSE."""
+    from reelrank.plans.collaborative import hybrid_evaluation
+
+    return hybrid_evaluation(_trained(spark, base), Tables(spark, base).movies())
+
+
 def als_parameter_sweep(spark: SparkSession, base: str) -> DataFrame:
     """The evaluation over a grid of (rank, reg) settings, the default (10, 0.1) included."""
     from reelrank.plans.collaborative import parameter_sweep

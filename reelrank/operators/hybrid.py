@@ -47,17 +47,20 @@ def blend(df: DataFrame, cf_weight: float = CF_WEIGHT, content_weight: float = C
     )
 
 
-def hybrid_order() -> list:
-    return [F.round("hybrid_score", HYBRID_DECIMALS).desc(), F.col("movie_id").asc()]
+def hybrid_order(decimals: int | None = HYBRID_DECIMALS) -> list:
+    """Best hybrid score first, ties by movie id; ``decimals`` None compares unrounded scores."""
+    score = F.col("hybrid_score") if decimals is None else F.round("hybrid_score", decimals)
+    return [score.desc(), F.col("movie_id").asc()]
 
 
 def hybrid_rescore(candidates: DataFrame, similarity: DataFrame, cf_weight: float = CF_WEIGHT,
-                   content_weight: float = CONTENT_WEIGHT) -> DataFrame:
+                   content_weight: float = CONTENT_WEIGHT,
+                   decimals: int | None = HYBRID_DECIMALS) -> DataFrame:
     """Rescore ``(user_id, movie_id, cf_score)`` candidates; nothing is added or cut.
 
     Returns the candidates with cf_norm, content_score, hybrid_score and a
-    per-user rank by hybrid score (rounded to 9 decimals), then movie_id.
+    per-user rank by hybrid score (rounded to ``decimals``, if set), then movie_id.
     """
     scaled = min_max_scale(candidates)
     blended = blend(with_content_score(scaled, similarity), cf_weight, content_weight)
-    return rank_within(blended.drop("rank"), ["user_id"], hybrid_order())
+    return rank_within(blended.drop("rank"), ["user_id"], hybrid_order(decimals))

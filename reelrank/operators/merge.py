@@ -38,19 +38,6 @@ def merge_catalogue(movies: DataFrame, feed: DataFrame, lines: DataFrame) -> Dat
     )
 
 
-def merge_latest_ratings(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge clean ``(user_id, movie_id, rating, ts)`` rows into a current table.
-
-    A pair is inserted when new and replaced only by a greater ts (null
-    lowest) or an equal ts with a greater rating; nothing is deleted.  The
-    rule is a maximum, so merging the same batch twice changes nothing.
-    """
-    from reelrank.operators.cleaning import latest_per_pair
-
-    return latest_per_pair(current.select("user_id", "movie_id", "rating", "ts").unionByName(
-        batch.select("user_id", "movie_id", "rating", "ts")))
-
-
 # DuckDB statement stating the same result over the raw table views.
 MERGE_MOVIE_CATALOGUE_SQL = """
 WITH feed AS (""" + INGEST_MOVIE_UPLOADS_SQL + """),

@@ -115,14 +115,6 @@ def holdout_evaluation(labelled: DataFrame, recommended: DataFrame, threshold: f
     )
 
 
-def evaluation_row(rmse_row: DataFrame, ranking_row: DataFrame) -> DataFrame:
-    """Combine two one-row results; the RMSE enters as a scalar subquery."""
-    return ranking_row.select(
-        rmse_row.select("rmse").scalar().alias("rmse"),
-        "precision", "recall", "f1", "recommended", "relevant", "hits",
-    )
-
-
 def metrics_table(evaluation: DataFrame) -> DataFrame:
     """The four metrics as ``(metric, value)`` rows for reports and charts."""
     return evaluation.select(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import rank_within
-from reelrank.operators.topk import _select_top, top_k_by_dot
+from reelrank.operators.topk import _select_top, scoring_tasks, top_k_by_dot
 
 BLOCK = 2000
 SIM_DECIMALS = 6
@@ -118,8 +118,10 @@ def all_items_top_k(unit: DataFrame, k: int = 10, num_features: int = 1000, bloc
             "_rb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("int"))))
         right = right.withColumn("_lb", F.lit(0).cast("int"))
         scorer = _one_way_scorer(k, num_features)
+    tasks = scoring_tasks(unit.sparkSession, blocks if seeds is not None else blocks * (blocks + 1) // 2)
     partial = (
-        left.groupBy("_lb", "_rb").cogroup(right.groupBy("_lb", "_rb"))
+        left.repartition(tasks, "_lb", "_rb").groupBy("_lb", "_rb")
+        .cogroup(right.repartition(tasks, "_lb", "_rb").groupBy("_lb", "_rb"))
         .applyInPandas(scorer, "movie_id bigint, similar_id bigint, similarity double")
     )
     order = [F.round("similarity", SIM_DECIMALS).desc(), F.col("similar_id").asc()]

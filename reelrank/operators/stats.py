@@ -71,16 +71,21 @@ def user_genre_affinity(clean: DataFrame, latest_movies: DataFrame, high: float
     """Per user and genre: ratings, mean, high ratings and the share of the user's ratings.
 
     The genre table is bounded by the catalogue; the (user, genre)
-    aggregation combines a heavy user's rows inside each task.
+    aggregation combines a heavy user's rows inside each task.  Every rating
+    also counts once under a null genre, which gives the user's total from
+    the same pass.
     """
-    genres = movie_genres(latest_movies)
-    per = clean.join(genres, "movie_id").groupBy("user_id", "genre").agg(
+    genres = latest_movies.select("movie_id", normalised_genres("genres").alias("_genres"))
+    none = F.array().cast("array<string>")
+    listed = F.array_append(F.coalesce("_genres", none), F.lit(None).cast("string"))
+    marked = clean.join(genres, "movie_id", "left").select("user_id", "rating", F.explode(listed).alias("genre"))
+    per = marked.groupBy("user_id", "genre").agg(
         F.count(F.lit(1)).alias("ratings"),
         F.avg("rating").alias("mean_rating"),
         F.count(F.when(F.col("rating") >= high, 1)).alias("high_ratings"),
     )
-    totals = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("_total"))
-    return per.join(totals, "user_id").select(
+    total = F.max(F.when(F.col("genre").isNull(), F.col("ratings"))).over(Window.partitionBy("user_id"))
+    return per.withColumn("_total", total).where(F.col("genre").isNotNull()).select(
         "user_id", "genre", "ratings", "mean_rating", "high_ratings",
         (F.col("ratings") / F.col("_total").cast("double")).alias("share"),
     )
@@ -88,8 +93,8 @@ def user_genre_affinity(clean: DataFrame, latest_movies: DataFrame, high: float
 
 def rating_value_histogram(clean: DataFrame) -> DataFrame:
     """Count and share of every distinct rating value, off-scale values included."""
-    total = clean.select(F.count(F.lit(1))).scalar()
     counts = clean.groupBy("rating").agg(F.count(F.lit(1)).alias("ratings"))
+    total = F.sum("ratings").over(Window.partitionBy())  # one row per distinct value
     return counts.select("rating", "ratings", (F.col("ratings") / total.cast("double")).alias("share"))
 
 

@@ -19,7 +19,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import rank_within
@@ -129,6 +129,20 @@ def _score_blocks(k: int, user_col: str, item_col: str, with_seen: bool, decimal
     return score
 
 
+def widest(spark: SparkSession) -> int:
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def scoring_tasks(spark: SparkSession, blocks: int) -> int:
+    """Number of tasks for so many pairs of blocks.
+
+    Scoring takes long for the few bytes it reads, so adaptive execution would
+    merge it into too few tasks; an explicit count stays.  Twice the number of
+    pairs leaves few of them sharing a task.
+    """
+    return min(2 * blocks, 10 * widest(spark))
+
+
 def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, *, user_col: str = "user_id",
                  item_col: str = "movie_id", seen: DataFrame | None = None,
                  items_per_block: int = ITEMS_PER_BLOCK, users_per_block: int = USERS_PER_BLOCK,
@@ -155,7 +169,7 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, *, user_col: str =
                        F.count(F.when(F.col("_side") == 1, 1)).alias("i")).first()
     n_users, n_items = counts["u"], counts["i"]
     item_blocks = max(1, math.ceil(n_items / items_per_block))
-    parallelism = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    parallelism = widest(spark)
     user_blocks = max(1, min(max(parallelism, math.ceil(n_users / users_per_block)), n_users))
     with_seen = seen is not None
     if with_seen:
@@ -173,9 +187,10 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, *, user_col: str =
         "_ib", F.pmod(F.xxhash64("_r_id"), F.lit(item_blocks)).cast("int")).withColumn(
         "_ub", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1).cast("int"))))
     schema = f"{user_col} bigint, {item_col} bigint, score double, rank int"
+    tasks = scoring_tasks(spark, user_blocks * item_blocks)
     partial = (
-        left.groupBy("_ub", "_ib")
-        .cogroup(right.groupBy("_ub", "_ib"))
+        left.repartition(tasks, "_ub", "_ib").groupBy("_ub", "_ib")
+        .cogroup(right.repartition(tasks, "_ub", "_ib").groupBy("_ub", "_ib"))
         .applyInPandas(_score_blocks(k, user_col, item_col, with_seen, decimals), schema)
     )
     if item_blocks > 1:

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators.cleaning import clean_ratings, latest_per_pair
-from reelrank.sources.tables import read_ratings
 from reelrank.streaming.epochs import path_exists
 
 TABLE_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint"
@@ -112,8 +111,3 @@ def merge_daily_loads(ratings: DataFrame, root: str, max_steps: int | None = Non
             compact(spark, root)
     compact(spark, root)
     return current_table(spark, root)
-
-
-def merge_ratings_job(spark: SparkSession, ratings_path: str, root: str, max_steps: int | None = None) -> DataFrame:
-    """Submitted-job form: read the ratings table at ``ratings_path`` and merge it into ``root``."""
-    return merge_daily_loads(read_ratings(spark, ratings_path), root, max_steps)

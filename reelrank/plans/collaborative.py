@@ -38,11 +38,6 @@ def holdout_data(ratings: DataFrame) -> HoldoutData:
     return data
 
 
-def fit_factors(ratings: DataFrame) -> DataFrame:
-    """Fitted user and movie factors as ``(side, id, features)``."""
-    return als.factor_rows(TrainedModel(ratings, data=holdout_data(ratings)).model)
-
-
 def holdout_predictions(trained: TrainedModel) -> DataFrame:
     """Warm test rows with the fitted dot product; cold rows are dropped."""
     return trained.model.predict(trained.data.test)
@@ -53,7 +48,7 @@ def top_recommendations(trained: TrainedModel, movies: DataFrame, k: int = 5) ->
 
 
 def hybrid_recommendations(trained: TrainedModel, movies: DataFrame, k: int = 10) -> DataFrame:
-    return fixed_model.hybrid_top(trained.model, movies, k=k)
+    return fixed_model.hybrid_top(trained.model, movies, k=k, decimals=None)
 
 
 def evaluation(trained: TrainedModel, k: int = 5) -> DataFrame:
@@ -61,6 +56,13 @@ def evaluation(trained: TrainedModel, k: int = 5) -> DataFrame:
     return fixed_model.evaluate(trained.model, trained.data, k).select("rmse", "precision", "recall", "f1")
 
 
+def hybrid_evaluation(trained: TrainedModel, movies: DataFrame, k: int = 5) -> DataFrame:
+    """Precision, recall and F1 of each user's k best movies by hybrid score, with the fitted model's RMSE."""
+    candidates = materialize(fixed_model.candidates(trained.model))
+    best = fixed_model.hybrid_scored(candidates, movies, decimals=None).where(F.col("rank") <= k)
+    return fixed_model.evaluate(trained.model, trained.data, recommended=best)
+
+
 def parameter_sweep(ratings: DataFrame, grid: list[tuple[int, float]], k: int = 5) -> DataFrame:
     """One evaluation row per (rank, reg); each pair is one ALS fit on the same train rows."""
     data = holdout_data(ratings)

@@ -33,22 +33,23 @@ def candidates(model: FactorModel, k: int = CANDIDATES) -> DataFrame:
 
 
 def hybrid_scored(cands: DataFrame, movies: DataFrame, seed_id: int = SEED_ID,
-                  cf_weight: float = hybrid.CF_WEIGHT, content_weight: float = hybrid.CONTENT_WEIGHT) -> DataFrame:
+                  cf_weight: float = hybrid.CF_WEIGHT, content_weight: float = hybrid.CONTENT_WEIGHT,
+                  decimals: int | None = hybrid.HYBRID_DECIMALS) -> DataFrame:
     """Candidates with cf_norm, content_score, hybrid_score and the hybrid rank."""
     similarity = ContentModel(cleaning.clean_movies(movies)).seed_similarity(seed_id)
-    return hybrid.hybrid_rescore(cands, similarity, cf_weight, content_weight)
+    return hybrid.hybrid_rescore(cands, similarity, cf_weight, content_weight, decimals)
 
 
 def hybrid_top(model: FactorModel, movies: DataFrame, seed_id: int = SEED_ID, k: int = CANDIDATES,
                cf_weight: float = hybrid.CF_WEIGHT, content_weight: float = hybrid.CONTENT_WEIGHT,
-               cands: DataFrame | None = None) -> DataFrame:
+               cands: DataFrame | None = None, decimals: int | None = hybrid.HYBRID_DECIMALS) -> DataFrame:
     """Blend each user's k candidates with content similarity to the seed movie.
 
     The candidates are computed once and materialised: the score bounds, the
     blend and the output all read the same rows.
     """
     cands = cands if cands is not None else materialize(candidates(model, k))
-    rescored = hybrid_scored(cands, movies, seed_id, cf_weight, content_weight)
+    rescored = hybrid_scored(cands, movies, seed_id, cf_weight, content_weight, decimals)
     return hybrid_output(rescored, movies)
 
 
@@ -68,9 +69,12 @@ def seen_rates(model: FactorModel, train: DataFrame, k: int = TOP_N) -> DataFram
     return counts.withColumn("seen_rate", F.col("seen") / F.col("recommended"))
 
 
-def evaluate(model: FactorModel, data: HoldoutData, k: int = TOP_N, with_counts: bool = False) -> DataFrame:
+def evaluate(model: FactorModel, data: HoldoutData, k: int = TOP_N, with_counts: bool = False,
+             recommended: DataFrame | None = None) -> DataFrame:
     """RMSE on scorable test rows plus micro precision, recall and F1 of the top k.
 
+    ``recommended`` replaces the model's own top k by other (user, movie) pairs.
+
     One pass: the labelled ratings are scored with a left join (so they are
     cleaned once) and matched to the recommendations by one full outer join.
     Only the flow counts need the train rows; otherwise just the test side
@@ -78,7 +82,7 @@ def evaluate(model: FactorModel, data: HoldoutData, k: int = TOP_N, with_counts:
     """
     rows = data.labelled if with_counts else data.labelled.where(F.col("split") == F.lit("test"))
     scored = model.score_all(rows)
-    out = metrics.holdout_evaluation(scored, model.recommend(k))
+    out = metrics.holdout_evaluation(scored, model.recommend(k) if recommended is None else recommended)
     cols = ["rmse", "precision", "recall", "f1", "recommended", "relevant", "hits"]
     return out if with_counts else out.select(*cols)
 

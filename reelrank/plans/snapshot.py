@@ -51,14 +51,6 @@ def publish(factors: DataFrame, root: str, version: str | None = None) -> str:
     return folder
 
 
-def read_current(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame] | None:
-    """``(user_factors, item_factors)`` of the newest complete snapshot, or None."""
-    folder = current_version(spark, root)
-    if folder is None:
-        return None
-    return spark.read.parquet(f"{folder}/user_factors"), spark.read.parquet(f"{folder}/item_factors")
-
-
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest complete snapshot under ``root``, or None."""
     fs, base = _fs(spark, root)

@@ -53,6 +53,27 @@ def test_cli_content_job_writes_ranked_csv(spark, scratch):
     assert [r.movie_id for r in back] == ["2", "3"]
 
 
+def test_cli_jobs_with_a_trained_model(spark, scratch, capsys):
+    t0 = dt.datetime(2020, 1, 1)
+    spark.createDataFrame([(u, m, float((u * m) % 5 + 1), u, t0) for u in range(1, 31) for m in range(1, 16) if (u + m) % 3],
+                          RATINGS).write.parquet(f"{scratch}/ratings")
+    spark.createDataFrame([(m, f"Film {m}", f"g{m % 3}", f"word{m % 4}", "", 2000, t0) for m in range(1, 16)],
+                          MOVIES).write.parquet(f"{scratch}/movies")
+    inputs = ["--ratings", f"{scratch}/ratings"]
+    for job, per_user in (("als-top5", 5), ("hybrid-top10", 10)):
+        out = f"{scratch}/{job}"
+        for _ in range(2):  # a rerun replaces the first result
+            cli.main([job, *inputs, "--movies", f"{scratch}/movies", "--out", out])
+        rows = spark.read.option("header", True).csv(out).collect()
+        assert len(rows) == 30 * per_user == len({(r.user_id, r["rank"]) for r in rows})
+        assert {r.title for r in rows} <= {f"Film {m}" for m in range(1, 16)}
+    for _ in range(2):
+        cli.main(["als-evaluate", *inputs, "--out", f"{scratch}/metrics"])
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines()[-4:])
+    saved = {r.metric: r.value for r in spark.read.option("header", True).csv(f"{scratch}/metrics").collect()}
+    assert set(saved) == {"rmse", "precision", "recall", "f1"} and printed == saved
+
+
 def test_csv_inputs_with_declared_or_inferred_types(spark, scratch):
     from reelrank.sources.tables import read_ratings
 

@@ -27,6 +27,20 @@ def test_recommendation_and_similarity_plans_have_no_pair_joins(spark):
         assert "BatchEvalPython" not in plan, job.__name__
 
 
+def test_block_scoring_keeps_its_own_number_of_tasks(spark):
+    folder = data_dir("sf0.001")
+    for job in (jobs.fixed_model_top5_recommendations, jobs.all_items_top10_similar):
+        plan = plan_of(job(spark, folder))
+        scored = plan[plan.index("FlatMapCoGroupsInPandas"):]
+        assert scored.count("REPARTITION_BY_NUM") == 2 and "ENSURE_REQUIREMENTS" not in scored.split("REPARTITION_BY_NUM")[0], job.__name__
+
+
+def test_statistics_read_the_ratings_once(spark):
+    folder = data_dir("sf0.001")
+    for job in (jobs.rating_value_histogram, jobs.user_genre_affinity):
+        assert plan_of(job(spark, folder)).split("Initial Plan")[0].count("ratings.parquet") == 1, job.__name__
+
+
 def test_scan_reads_only_needed_columns(spark):
     plan = plan_of(jobs.user_rating_stats(spark, data_dir("sf0.001")))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
