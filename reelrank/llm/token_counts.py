@@ -4,22 +4,23 @@ The transducer reads a word byte by byte.  Every transition carries the change
 of the token count, so the sum over a word is its number of tokens.  States are
 worked out when text first reaches them.
 
-Long texts are read in chunks.  A chunk's map says what it adds to the count
-whatever text came before: only its two open ends depend on the neighbours.
-Maps compose associatively, so a prefix scan joins them in any grouping.
+Long texts are read in chunks that end before white space, where a word always
+ends.  Where none comes for long, words are read one by one, and a long word in
+parts with the transducer's state carried on.  Beside the text, memory holds the
+running count and one chunk or word, whatever the text's length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple, TypeVar
+from typing import TypeVar
 
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.bpe import REMEMBERED_WORDS, BytePairCodec
+from reelrank.llm.bpe import REMEMBERED_WORDS, SPLIT_PATTERN, BytePairCodec
 from reelrank.llm.pieces import PieceMemory
 from reelrank.llm.workers import once_per_worker
 
@@ -27,9 +28,12 @@ from reelrank.llm.workers import once_per_worker
 CHUNK_CHARS = 1 << 15
 #: Compiled states kept per Python worker; beyond it the table starts anew.
 COMPILED_STATES = 100_000
+#: Longer words are counted anew each time, so that the memory of counted words stays small.
+REMEMBERED_BYTES = 256
 _NEVER = 1 << 62
-_FIRST_CUT = regex.compile(r"(?<=\S)(?= \S)")
-_LAST_CUT = regex.compile(r"(?r)(?<=\S)(?= \S)")
+_NEXT_CUT = regex.compile(r"(?<=\S)(?=\s)")
+_LAST_CUT = regex.compile(r"(?r)(?<=\S)(?=\s)")
+_WORD = regex.compile(SPLIT_PATTERN)
 T = TypeVar("T")
 
 
@@ -61,20 +65,31 @@ class CountingTransducer:
         self._reset()
 
     def _reset(self) -> None:
-        start = ((0, None, 0),)
-        self._states = [start]
-        self._numbers = {start: 0}
-        self._moves: list[dict[int, tuple[int, int]]] = [{}]
+        self._states: list[tuple] = []
+        self._numbers: dict[tuple, int] = {}
+        self._moves: list[dict[int, tuple[int, int]]] = []
+        self._number(((0, None, 0),))
+
+    def _number(self, state: tuple) -> int:
+        """The number of a state, which is added if it is new."""
+        if state not in self._numbers:
+            self._numbers[state] = len(self._states)
+            self._states.append(state)
+            self._moves.append({})
+        return self._numbers[state]
 
     def count(self, word: bytes) -> int:
         """Number of tokens of one word."""
-        if len(self._states) > COMPILED_STATES:
-            self._reset()
         state = total = 0
-        for byte in word:
-            move = self._moves[state].get(byte) or self._compile(state, byte)
-            state = move[0]
-            total += move[1]
+        for start in range(0, len(word), CHUNK_CHARS):
+            if len(self._states) > COMPILED_STATES:
+                reached = self._states[state]
+                self._reset()
+                state = self._number(reached)
+            for byte in word[start : start + CHUNK_CHARS]:
+                move = self._moves[state].get(byte) or self._compile(state, byte)
+                state = move[0]
+                total += move[1]
         return total
 
     def _compile(self, state: int, byte: int) -> tuple[int, int]:
@@ -90,11 +105,7 @@ class CountingTransducer:
             if last is None and token is not None and (before is None or self._stay_apart(before, token)):
                 last, count = token, offset + 1
         reached = (*((node, before, offset - count) for node, before, offset in under_way), (0, last, 0))
-        if reached not in self._numbers:
-            self._numbers[reached] = len(self._states)
-            self._states.append(reached)
-            self._moves.append({})
-        move = self._moves[state][byte] = (self._numbers[reached], count)
+        move = self._moves[state][byte] = (self._number(reached), count)
         return move
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
@@ -122,17 +133,6 @@ class CountingTransducer:
         return True
 
 
-class ChunkMap(NamedTuple):
-    """What a chunk does to a count: text up to its first cut, tokens between the cuts, text after the last.
-
-    Without a cut the whole chunk is ``head`` and ``tail`` is None.
-    """
-
-    head: str
-    tokens: int
-    tail: str | None
-
-
 def prefix_scan(items: list[T], compose: Callable[[T, T], T]) -> list[T]:
     """All prefix compositions in a logarithmic number of steps, each step free of order."""
     reach = 1
@@ -147,48 +147,51 @@ class TokenCounter:
 
     def __init__(self, path: str):
         bpe = BytePairCodec(path)
-        transducer = CountingTransducer(bpe)
-        counted: dict[int | bytes, int] = {}
+        self._transducer = CountingTransducer(bpe)
+        self._special = regex.compile("|".join(map(regex.escape, bpe.special))) if bpe.special else None
+        self._counted: dict[bytes, int] = {}
 
         def count(piece: str) -> int:
-            total = 0
-            for word in bpe.words(piece):
-                if word not in counted:
-                    counted[word] = 1 if isinstance(word, int) else transducer.count(word)
-                total += counted[word]
-            return total
-
-        def count_all(pieces: list[str]) -> list[int]:
-            if len(counted) > REMEMBERED_WORDS:
-                counted.clear()
-            return list(map(count, pieces))
-
-        self._memory = PieceMemory(count_all)
+            return sum(1 if isinstance(word, int) else self._word(word) for word in bpe.words(piece))
+
+        self._memory = PieceMemory(lambda pieces: list(map(count, pieces)))
+
+    def _word(self, word: bytes) -> int:
+        total = self._counted.get(word)
+        if total is None:
+            total = self._transducer.count(word)
+            if len(word) <= REMEMBERED_BYTES:
+                if len(self._counted) > REMEMBERED_WORDS:
+                    self._counted.clear()
+                self._counted[word] = total
+        return total
 
     def _tokens(self, text: str) -> int:
         return sum(self._memory.values(text))
 
-    def chunk_map(self, chunk: str) -> ChunkMap:
-        first = _FIRST_CUT.search(chunk)
-        if not first:
-            return ChunkMap(chunk, 0, None)
-        cut = _LAST_CUT.search(chunk).start()
-        return ChunkMap(chunk[: first.start()], self._tokens(chunk[first.start() : cut]), chunk[cut:])
-
-    def compose(self, left: ChunkMap, right: ChunkMap) -> ChunkMap:
-        if left.tail is None:
-            return right._replace(head=left.head + right.head)
-        if right.tail is None:
-            return left._replace(tail=left.tail + right.head)
-        return ChunkMap(left.head, left.tokens + self._tokens(left.tail + right.head) + right.tokens, right.tail)
+    def _stretch(self, text: str, start: int, end: int) -> int:
+        """Tokens of a long part of a text, read word by word, so that only one word is held at a time."""
+        total = 0
+        for special in self._special.finditer(text, start, end) if self._special else ():
+            total += 1 + sum(self._word(word[0].encode()) for word in _WORD.finditer(text, start, special.start()))
+            start = special.end()
+        return total + sum(self._word(word[0].encode()) for word in _WORD.finditer(text, start, end))
 
     def count(self, text: str) -> int:
         """Number of tokens of a whole text."""
-        maps = [self.chunk_map(text[i : i + CHUNK_CHARS]) for i in range(0, len(text), CHUNK_CHARS)]
-        if not maps:
-            return 0
-        whole = prefix_scan(maps, self.compose)[-1]
-        return self._tokens(whole.head) + whole.tokens + self._tokens(whole.tail or "")
+        total = start = 0
+        while len(text) - start > CHUNK_CHARS:
+            chunk = text[start : start + CHUNK_CHARS]
+            cut = _LAST_CUT.search(chunk)
+            if cut:
+                total += self._tokens(chunk[: cut.start()])
+                start += cut.start()
+            else:
+                cut = _NEXT_CUT.search(text, start + CHUNK_CHARS)
+                end = cut.start() if cut else len(text)
+                total += self._stretch(text, start, end)
+                start = end
+        return total + self._tokens(text[start:])
 
 
 def token_counts(docs: DataFrame, vocabulary: str, limit: int = 512) -> DataFrame:

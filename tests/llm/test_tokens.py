@@ -1,5 +1,6 @@
 import os
 import tempfile
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -39,6 +40,30 @@ def test_chunks_do_not_change_counts(monkeypatch):
         assert COUNTER.count(text or "") == len(library_ids(text or ""))
 
 
+@settings(max_examples=200, deadline=None)
+@given(TEXTS, st.integers(1, 9))
+def test_any_chunk_size_and_few_states_give_the_same_count(text, size):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_counts, "CHUNK_CHARS", size)
+        patch.setattr(token_counts, "COMPILED_STATES", 3)
+        patch.setattr(token_counts, "REMEMBERED_WORDS", 0)
+        assert COUNTER.count(text) == len(library_ids(text))
+
+
+@pytest.mark.parametrize("part", ["aGk3/x9Q+", "word\n", "日本語、", "abcdefgh"])
+def test_long_texts_without_spaces_take_little_memory(part):
+    # Made up for the test: encoded bytes, one word a line, ideographs, and a single word.
+    text = part * 400_000
+    expected = len(library_ids(text))
+    tracemalloc.start()
+    try:
+        counted = COUNTER.count(text)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == expected and peak < 20_000_000
+
+
 def test_prefix_scan_composes_in_order():
     assert token_counts.prefix_scan(list("abcde"), str.__add__) == ["a", "ab", "abc", "abcd", "abcde"]
 
