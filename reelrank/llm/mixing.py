@@ -67,7 +67,7 @@ def balanced_rate(size: Column, target: Column) -> Column:
 
 def _round_group(rows: pd.DataFrame) -> pd.DataFrame:
     """Whole copies near the rates, largest documents first, so that later ones even out what these miss."""
-    rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
+    rows = rows.sort_values(["size", "doc_id", "key"], ascending=[False, True, True], kind="stable")
     copies, owed = [], 0.0
     for size, rate in zip(rows["size"].tolist(), rows["rate"].tolist(), strict=True):
         whole = int(rate + 1e-9)
@@ -75,20 +75,22 @@ def _round_group(rows: pd.DataFrame) -> pd.DataFrame:
         extra = rate - whole > 1e-9 and 2 * owed >= size
         owed -= size * extra
         copies.append(whole + extra)
-    return rows.assign(copies=copies)[["doc_id", "source", "size", "source_size", "target", "copies"]]
+    return rows.assign(copies=copies)[["key", "source", "size", "source_size", "target", "copies"]]
 
 
-def mix_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS) -> DataFrame:
-    """Copies of every document in the mix: doc_id, source, size, source_size, target, copies.
+def mix_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS, key: str = "doc_id") -> DataFrame:
+    """Copies of every document in the mix: its key, source, size, source_size, target, copies.
 
     Takes doc_id, text and source and ignores other columns.  Null is a source
     of its own.  Equal input gives equal copies, whatever the partitions.
+    ``key`` names the column of whole numbers that tells the rows apart, if
+    doc_id doesn't.
     """
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sizes = docs.select("doc_id", F.col(key).alias("key"), "source", word_count(F.col("text")).alias("size"))
     targets = source_targets(sizes, weights)
     rated = targets.withColumn("rate", balanced_rate(F.col("source_size"), F.col("target")))
     joined = sizes.alias("d").join(rated.alias("s"), F.expr("d.source <=> s.source")).select(
-        "d.doc_id", "d.source", "d.size", "s.source_size", "s.target", "s.rate",
-        F.pmod(F.xxhash64("d.doc_id"), F.ceil(F.col("s.documents") / GROUP_ROWS)).alias("group"))
+        "d.doc_id", "d.key", "d.source", "d.size", "s.source_size", "s.target", "s.rate",
+        F.pmod(F.xxhash64(F.coalesce("d.doc_id", "d.key")), F.ceil(F.col("s.documents") / GROUP_ROWS)).alias("group"))
     return joined.groupBy("source", "group").applyInPandas(
-        _round_group, "doc_id long, source string, size long, source_size long, target double, copies long")
+        _round_group, "key long, source string, size long, source_size long, target double, copies long").withColumnRenamed("key", key)
