@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -19,6 +20,9 @@ from reelrank.llm.workers import once_per_worker
 WINDOW = 256
 #: Words remembered per Python worker; beyond it the memory starts anew.
 REMEMBERED_WORDS = 500_000
+#: The least entropy rises by so much with every halving of the window, up to a limit.
+RISE_PER_HALVING = 0.03
+MOST_RISE = 0.08
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 
@@ -68,7 +72,7 @@ class Vocabularies:
 def token_entropy(ids: np.ndarray) -> float:
     """Mean entropy of windows of up to 256 tokens, as a share of the most that a window can have.
 
-    Windows make long and short texts comparable.  Fewer than two tokens have entropy 1.
+    Windows keep long texts comparable; shorter ones have more.  Fewer than two tokens have entropy 1.
     """
     if len(ids) < 2:
         return 1.0
@@ -83,7 +87,7 @@ def token_entropy(ids: np.ndarray) -> float:
 
 
 class Band(NamedTuple):
-    """What a language or script may measure: characters per token, share of byte pieces, token entropy."""
+    """What a language or script may measure: characters per token, share of byte pieces, token entropy in full windows."""
 
     least_chars: float
     most_chars: float
@@ -104,6 +108,17 @@ DENSE = Band(0.25, 3.0, 0.90, 0.600)
 OTHER = Band(0.30, 6.0, 0.90, 0.600)
 
 
+def entropy_rise(tokens: int) -> float:
+    """What the least entropy rises by for a text whose windows are not full.
+
+    Few tokens repeat less, so good short texts have a higher share of the most possible entropy.
+    """
+    if not tokens:
+        return 0.0
+    window = tokens / -(-tokens // WINDOW)
+    return min(RISE_PER_HALVING * math.log2(WINDOW / window), MOST_RISE)
+
+
 def script_band(text: str) -> Band:
     """The band of the script that most letters of a text belong to; texts without letters count as Latin."""
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -142,7 +157,7 @@ def quality_measures(text: Column, lang: Column, vocabularies: str) -> Column:
     its words in repeated five-word windows.  Others are kept if their
     characters per token, byte-fallback share and token entropy lie in the
     band of their language, or of their script where the language is null or
-    not listed.  A null text has no words and fails.
+    not listed; the entropy limit is higher for short windows.  A null text has no words and fails.
     """
     schema = (
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -158,7 +173,8 @@ def quality_measures(text: Column, lang: Column, vocabularies: str) -> Column:
         failed = len(words) < 10 or 100 * repeated > 20 * len(words)
         chars, share, entropy = word_chars / max(len(ids), 1), fallback / max(pieces, 1), token_entropy(ids)
         band = LANGUAGE_BANDS.get(lang) or script_band(text)
-        fits = band.least_chars <= chars <= band.most_chars and share <= band.most_fallback and entropy >= band.least_entropy
+        varied = entropy >= band.least_entropy + entropy_rise(len(ids))
+        fits = band.least_chars <= chars <= band.most_chars and share <= band.most_fallback and varied
         symbols = sum(map(text.count, SYMBOLS))
         return len(words), word_chars, symbols, repeated_lines(text), repeated, failed, chars, share, entropy, fits and not failed
 

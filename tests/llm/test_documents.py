@@ -42,6 +42,13 @@ def test_quality_keeps_labelled_good_documents(spark, vocabularies):
     assert share[1] > 0.9 and share[0] < 0.2
 
 
+def test_quality_tells_short_documents_apart(spark, vocabularies):
+    docs = spark.read.parquet(data_dir("sf0.1") + "/documents.parquet").join(spark.read.parquet(data_dir("sf0.1") + "/labels.parquet"), "doc_id")
+    short = docs.select("quality", quality.quality_measures(F.col("text"), F.col("lang"), vocabularies).alias("m")).where("NOT m.base_failed AND m.n_words < 100")
+    share = {r.quality: r.share for r in short.groupBy("quality").agg(F.avg(F.col("m.kept").cast("int")).alias("share")).collect()}
+    assert share[1] > 0.98 and share[0] < 0.2
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (130, 129), (129, 130)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(pairs, "a long, b long")).collect()}
