@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import bpe, chat, mixing, neighbours, quality, sharding, simhash, token_counts, token_store, toxicity
+from reelrank.llm import bpe, chat, lexical, minhash, mixing, neighbours, quality, sharding, simhash, spelling, token_counts, token_store, toxicity
 from reelrank.session import scratch_folder
 from reelrank.sources.tables import table_path
 
@@ -87,3 +87,18 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes from every document, with the size and target of its source."""
     mixed = mixing.mix_documents(_read(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and group of every document; groups share at least 80 % of their four-word shingles, link by link."""
+    return minhash.near_duplicate_groups(_read(spark, folder, "documents"))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Words of all texts with their usual spelling."""
+    return spelling.variant_groups(spelling.word_counts(docs))
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    return lexical.rank_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
