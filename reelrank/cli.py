@@ -86,6 +86,13 @@ def fixed_top5(spark, args):
     csv_io.write_csv(top_recommendations(_factors(spark, args), _movies(spark, args), 5), args.out)
 
 
+def new_user_top5(spark, args):
+    from reelrank.plans.new_users import new_user_recommendations
+
+    users, items = tables.read_user_factors(spark, args.user_factors), tables.read_item_factors(spark, args.item_factors)
+    csv_io.write_csv(new_user_recommendations(_ratings(spark, args), _movies(spark, args), users, items), args.out)
+
+
 def fixed_hybrid(spark, args):
     from reelrank.plans.fixed_model import hybrid_top
 
@@ -167,6 +174,7 @@ def main(argv=None) -> None:
     job("hybrid-top10", hybrid_top10, "ratings", "movies", "out")
     job("als-evaluate", als_evaluate, "ratings").add_argument("--out")
     job("fixed-top5", fixed_top5, "user-factors", "item-factors", "movies", "out")
+    job("new-user-top5", new_user_top5, "ratings", "user-factors", "item-factors", "movies", "out")
     job("fixed-hybrid", fixed_hybrid, "user-factors", "item-factors", "movies", "out", "seed")
     job("ingest-ratings", ingest_ratings, "lines", "valid-out", "quarantine-out")
     job("ingest-movies", ingest_movies, "lines", "valid-out", "quarantine-out")

@@ -184,6 +184,14 @@ def seen_rate_by_rank(spark: SparkSession, base: str) -> DataFrame:
     return seen_rates(_factor_model(spark, base), _holdout(spark, base).train)
 
 
+def new_user_top5_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Five best movies for every rating user whom the published factors lack, from the user's own ratings."""
+    from reelrank.plans.new_users import new_user_recommendations
+
+    t = Tables(spark, base)
+    return new_user_recommendations(t.ratings(), t.movies(), t.user_factors(), t.item_factors())
+
+
 def cold_user_genre_recommendations(spark: SparkSession, base: str) -> DataFrame:
     """Five most-rated movies of liked genres for every user without factors."""
     from reelrank.plans import cold_users
@@ -411,6 +419,13 @@ def als_top5_recommendations(spark: SparkSession, base: str) -> DataFrame:
     return top_recommendations(_trained(spark, base), Tables(spark, base).movies(), 5)
 
 
+def movie_audience_top10(spark: SparkSession, base: str) -> DataFrame:
+    """For each train movie the ten users to whom the fitted model gives the highest predicted rating."""
+    from reelrank.plans.collaborative import movie_audience
+
+    return movie_audience(_trained(spark, base), Tables(spark, base).movies(), 10)
+
+
 def hybrid_top10_recommendations(spark: SparkSession, base: str) -> DataFrame:
     """The fitted model's ten candidates per user blended 70/30 with seed similarity."""
     from reelrank.plans.collaborative import hybrid_recommendations

@@ -8,20 +8,30 @@ The model minimises, over non-negative factors x_u and y_m of rank r,
 with n_u and n_m the users' and movies' rating counts (ALS-WR); there are no
 bias terms.  A fixed seed and fixed block counts make reruns agree.
 
-MLlib stores ids as 32-bit integers; ids beyond that range fail the cast
-(ANSI mode) instead of wrapping.
+With implicit feedback the model learns from who watched what: it minimises,
+over all combinations of a user and a movie,
+
+    sum of c_um * (p_um - x_u . y_m)^2  +  the same penalty,
+
+where watched pairs have p = 1 and c = 1 + alpha, all others p = 0 and c = 1.
+
+MLlib takes 32-bit ids.  Users and movies are therefore numbered in the order of
+their ids before the fit and get their own ids back afterwards, so any bigint id
+will do, and only the order of the ids, not their size, can affect the factors.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.factors import FactorModel
-from reelrank.session import checkpoint_dir
+from reelrank.operators.factors import FactorModel, flatten_recommendations
+from reelrank.operators.ranking import global_rank
+from reelrank.session import checkpoint_dir, materialize
 
 RANK = 10
 MAX_ITER = 10
@@ -41,14 +51,49 @@ def block_count(n_ratings: int) -> int:
     return max(BLOCKS, math.ceil(n_ratings / RATINGS_PER_BLOCK))
 
 
+@dataclass(frozen=True)
+class FittedALS:
+    """A fitted MLlib model with the numbers that stand for ids in it: ``side`` ('user' or 'movie'), ``id``, ``number``."""
+
+    model: ALSModel
+    numbers: DataFrame
+
+    def _ids(self, side: str) -> DataFrame:
+        return self.numbers.where(F.col("side") == side).select("number", F.col("id").alias(f"{side}_id"))
+
+    def factors(self, side: str) -> DataFrame:
+        """``(<side>_id, features)`` with the ids that the ratings had."""
+        fitted = self.model.userFactors if side == "user" else self.model.itemFactors
+        return fitted.withColumnRenamed("id", "number").join(self._ids(side), "number").select(f"{side}_id", "features")
+
+    def audiences(self, k: int) -> DataFrame:
+        """The ``k`` users with the highest predicted rating of every movie, as ``(movie_id, user_id)`` rows.
+
+        MLlib gives a list per movie; of users with equal scores at the end of a list it may pick any.
+        """
+        rows = flatten_recommendations(self.model.recommendForAllItems(k), item="user_id", score="rating", key="movie_id")
+        for side in ("user", "movie"):
+            rows = rows.withColumnRenamed(f"{side}_id", "number").join(self._ids(side), "number").drop("number")
+        return rows.select("movie_id", "user_id")
+
+
+def id_numbers(train: DataFrame) -> DataFrame:
+    """Numbers from 1 for all movies, then all users of ``train``, in the order of their ids: side, id, number."""
+    sides = F.array(*(F.struct(F.lit(side).alias("side"), F.col(f"{side}_id").cast("bigint").alias("id")) for side in ("movie", "user")))
+    ids = train.select(F.explode(sides).alias("e")).select("e.*").distinct()
+    return materialize(global_rank(ids, [F.col("side"), F.col("id")], "number"))
+
+
 def fit_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG,
             nonnegative: bool = True, seed: int = SEED, user_blocks: int | None = None,
-            item_blocks: int | None = None) -> ALSModel:
-    """Fit explicit-feedback ALS on ``(user_id, movie_id, rating)`` rows (an eager job).
-
-    Block counts default to ``block_count`` of the train size.  With a
-    checkpoint folder configured, MLlib checkpoints the factor RDDs every
-    ``checkpointInterval`` iterations, which bounds their lineage.
+            item_blocks: int | None = None, implicit: bool = False, alpha: float = 1.0) -> FittedALS:
+    """Fit ALS on ``(user_id, movie_id, rating)`` rows (an eager job).
+
+    With ``implicit`` every row means that the user watched the movie; ratings
+    are ignored and the column may be missing.  Block counts default to
+    ``block_count`` of the train size.  With a checkpoint folder configured,
+    MLlib checkpoints the factor RDDs every ``checkpointInterval`` iterations,
+    which bounds their lineage.
     """
     checkpoint_dir(train.sparkSession)
     if user_blocks is None or item_blocks is None:
@@ -56,24 +101,25 @@ def fit_als(train: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: f
         user_blocks = user_blocks or blocks
         item_blocks = item_blocks or blocks
     als = ALS(
-        rank=rank, maxIter=max_iter, regParam=reg, nonnegative=nonnegative, implicitPrefs=False,
+        rank=rank, maxIter=max_iter, regParam=reg, nonnegative=nonnegative, implicitPrefs=implicit, alpha=alpha,
         seed=seed, numUserBlocks=user_blocks, numItemBlocks=item_blocks,
         userCol="user_id", itemCol="movie_id", ratingCol="rating", coldStartStrategy="drop",
         checkpointInterval=10,
     )
-    rows = train.select(
-        F.col("user_id").cast("int").alias("user_id"),
-        F.col("movie_id").cast("int").alias("movie_id"),
-        F.col("rating").cast("float").alias("rating"),
-    )
-    return als.fit(rows)
-
-
-def factor_model(model: ALSModel) -> FactorModel:
-    """The fitted factors as a ``FactorModel`` with bigint ids."""
-    users = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
-    items = model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"), "features")
-    return FactorModel(users, items)
+    numbers = id_numbers(train)
+    rating = F.lit(1.0) if implicit else F.col("rating")
+    rows = train.select("user_id", "movie_id", rating.cast("float").alias("rating"))
+    for side in ("movie", "user"):
+        column = f"{side}_id"
+        own = numbers.where(F.col("side") == side).select(F.col("id").alias(column), F.col("number").alias(f"{side}_number"))
+        rows = rows.join(own, column)
+    rows = rows.select(F.col("user_number").alias("user_id"), F.col("movie_number").alias("movie_id"), "rating")
+    return FittedALS(als.fit(rows), numbers)
+
+
+def factor_model(fitted: FittedALS) -> FactorModel:
+    """The fitted factors as a ``FactorModel`` with the ids of the ratings."""
+    return FactorModel(fitted.factors("user"), fitted.factors("movie"))
 
 
 def factor_rows(model: FactorModel) -> DataFrame:

@@ -62,11 +62,11 @@ def nested_recommendations(recs: DataFrame, score: str = "score") -> DataFrame:
 
 
 def flatten_recommendations(nested: DataFrame, col: str = "recommendations", item: str = "movie_id",
-                            score: str = "score") -> DataFrame:
+                            score: str = "score", key: str = "user_id") -> DataFrame:
     """One row per list element with its 1-based rank, item and score (e.g. MLlib's nested output)."""
-    return nested.select("user_id", F.posexplode(col).alias("_pos", "_e")).select(
-        "user_id", (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col(f"_e.{item}").cast("bigint").alias("movie_id"), F.col(f"_e.{score}").cast("double").alias("score"))
+    return nested.select(key, F.posexplode(col).alias("_pos", "_e")).select(
+        key, (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col(f"_e.{item}").cast("bigint").alias(item), F.col(f"_e.{score}").cast("double").alias("score"))
 
 
 def with_details(recs: DataFrame, latest_movies: DataFrame, empty_genres: bool = False) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators import als, metrics
-from reelrank.operators.factors import FactorModel
+from reelrank.operators import als, cleaning, metrics
+from reelrank.operators.factors import FactorModel, with_details
+from reelrank.operators.ranking import rank_within
 from reelrank.plans import fixed_model
 from reelrank.plans.evaluation import HoldoutData
 from reelrank.session import materialize
@@ -47,6 +48,14 @@ def top_recommendations(trained: TrainedModel, movies: DataFrame, k: int = 5) ->
     return fixed_model.top_recommendations(trained.model, movies, k)
 
 
+def movie_audience(trained: TrainedModel, movies: DataFrame, k: int = 10) -> DataFrame:
+    """Whom to tell about a movie: its ``k`` train users with the highest predicted rating, ties by user_id."""
+    scored = trained.model.score_all(trained.fitted.audiences(k))
+    ranked = rank_within(scored, ["movie_id"], [F.col("prediction").desc(), F.col("user_id").asc()])
+    return with_details(ranked, cleaning.latest_movies(movies)).select(
+        "movie_id", "rank", "title", "user_id", F.col("prediction").alias("predicted_rating"))
+
+
 def hybrid_recommendations(trained: TrainedModel, movies: DataFrame, k: int = 10) -> DataFrame:
     return fixed_model.hybrid_top(trained.model, movies, k=k, decimals=None)
 

@@ -64,3 +64,25 @@ def test_learns_planted_signal(spark):
         "split", F.when(F.rand(9) < 0.8, F.lit("train")).otherwise(F.lit("test")))
     report = recovery_report(rows).first()
     assert report.rows > 0 and report.rmse_model < report.rmse_mean
+
+
+def test_ids_beyond_32_bits_give_the_same_factors(spark, fitted):
+    """Only the order of the ids counts, so moved ids change nothing."""
+    train, _, users, items = fitted
+    moved = train.withColumn("user_id", F.col("user_id") * 3_000_000_000).withColumn("movie_id", F.col("movie_id") - 2**62)
+    model = als.factor_model(als.fit_als(moved))
+    found = {r.user_id // 3_000_000_000: r.features for r in model.users.collect()}, {r.movie_id + 2**62: r.features for r in model.items.collect()}
+    for side, expected in zip(found, (users, items), strict=True):
+        assert set(side) == set(expected) and all(np.allclose(side[i], expected[i], atol=1e-5) for i in side)
+
+
+def test_audiences_are_the_users_with_the_highest_scores(spark):
+    fit = als.fit_als(planted(spark, users=40, items=12).withColumn("user_id", F.col("user_id") + 2**40))
+    model = als.factor_model(fit)
+    users = {r.user_id: np.array(r.features, float) for r in model.users.collect()}
+    found = {}
+    for r in fit.audiences(5).collect():
+        found.setdefault(r.movie_id, set()).add(r.user_id)
+    for r in model.items.collect():
+        best = sorted(users, key=lambda u: -(users[u] @ np.array(r.features, float)))[:5]
+        assert found[r.movie_id] == set(best)
