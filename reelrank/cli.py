@@ -93,6 +93,12 @@ def new_user_top5(spark, args):
     csv_io.write_csv(new_user_recommendations(_ratings(spark, args), _movies(spark, args), users, items), args.out)
 
 
+def implicit_top5(spark, args):
+    from reelrank.plans.implicit import implicit_recommendations
+
+    csv_io.write_csv(implicit_recommendations(_ratings(spark, args), _movies(spark, args)), args.out)
+
+
 def fixed_hybrid(spark, args):
     from reelrank.plans.fixed_model import hybrid_top
 
@@ -175,6 +181,7 @@ def main(argv=None) -> None:
     job("als-evaluate", als_evaluate, "ratings").add_argument("--out")
     job("fixed-top5", fixed_top5, "user-factors", "item-factors", "movies", "out")
     job("new-user-top5", new_user_top5, "ratings", "user-factors", "item-factors", "movies", "out")
+    job("implicit-top5", implicit_top5, "ratings", "movies", "out")
     job("fixed-hybrid", fixed_hybrid, "user-factors", "item-factors", "movies", "out", "seed")
     job("ingest-ratings", ingest_ratings, "lines", "valid-out", "quarantine-out")
     job("ingest-movies", ingest_movies, "lines", "valid-out", "quarantine-out")

@@ -262,6 +262,21 @@ def fixed_model_metrics_table(spark: SparkSession, base: str) -> DataFrame:
     return metrics_table(fixed_model_evaluation(spark, base))
 
 
+def fixed_model_metric_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """The published factors' metrics with 95 % confidence intervals."""
+    from reelrank.plans.fixed_model import evaluation_intervals
+
+    return evaluation_intervals(_factor_model(spark, base), _holdout(spark, base))
+
+
+def recommendation_reasons(spark: SparkSession, base: str) -> DataFrame:
+    """Each of the published factors' five recommendations with the liked movie that is most similar to it."""
+    from reelrank.plans.reasons import recommendation_reasons as reasons
+
+    t = Tables(spark, base)
+    return reasons(fixed_model_top5_recommendations(spark, base), t.ratings(), t.movies())
+
+
 def hybrid_weight_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Ranking quality of the top five as the hybrid's cf weight goes from 0 to 1."""
     from reelrank.plans.fixed_model import candidates, hybrid_scored, weight_sweep
@@ -447,6 +462,22 @@ def hybrid_holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
     return hybrid_evaluation(_trained(spark, base), Tables(spark, base).movies())
 
 
+def implicit_top5_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Five unwatched movies per user, learned from who watched what."""
+    from reelrank.plans.implicit import implicit_recommendations
+
+    t = Tables(spark, base)
+    return implicit_recommendations(t.ratings(), t.movies())
+
+
+def implicit_holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """How well the model of watched movies and plain popularity rank unwatched movies."""
+    from reelrank.plans.implicit import ranking_comparison, recommended_by_method
+
+    data = _saved_holdout(spark, base)
+    return ranking_comparison(recommended_by_method(data.train), data.relevant)
+
+
 def als_parameter_sweep(spark: SparkSession, base: str) -> DataFrame:
     """The evaluation over a grid of (rank, reg) settings, the default (10, 0.1) included."""
     from reelrank.plans.collaborative import parameter_sweep
@@ -539,10 +570,10 @@ def all_items_top10_similar(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_similar_items(spark: SparkSession, base: str) -> DataFrame:
-    """Approximate ten nearest neighbours of every movie, exact similarities reported."""
-    from reelrank.operators.similarity import approx_items_top_k
+    """Ten nearest neighbours of every movie among those with a similarity of 0.5 or more."""
+    from reelrank.operators.similarity import close_items_top_k
 
-    return approx_items_top_k(_content_model(spark, base).unit, 10)
+    return close_items_top_k(_content_model(spark, base).unit, 10)
 
 
 def approx_top10_recommendations(spark: SparkSession, base: str) -> DataFrame:

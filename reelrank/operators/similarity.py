@@ -7,9 +7,8 @@ once and keeps each movie's best k on both sides (cosine is symmetric).  No pair
 task is two blocks and one block-by-block score matrix.  A
 ``WindowGroupLimit`` merge then picks each movie's best k over all blocks.
 
-Approximate: vectors are first projected to a few dozen dimensions with a
-fixed Gaussian matrix (Johnson-Lindenstrauss); the blocked top-k over the
-projections proposes candidates, which are rescored exactly.
+Above a similarity: an inverted index with bounds finds all pairs that reach a
+given cosine and scores only a small part of the others.
 """
 
 from __future__ import annotations
@@ -18,11 +17,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import rank_within
-from reelrank.operators.topk import _select_top, scoring_tasks, top_k_by_dot
+from reelrank.operators.topk import _select_top, scoring_tasks
+from reelrank.session import materialize
 
 BLOCK = 2000
 SIM_DECIMALS = 6
@@ -144,22 +144,11 @@ def _one_way_scorer(k: int, width: int):
     return score
 
 
-# -- approximate search --------------------------------------------------------------
+# -- search above a similarity ---------------------------------------------------------
 
-PROJECTION_DIMS = 128
-PROJECTION_SEED = 7
-CANDIDATES = 100
-
-
-def _projector(num_features: int, dims: int, seed: int):
-    def project(batches):
-        matrix = np.random.default_rng(seed).standard_normal((num_features, dims)) / math.sqrt(dims)
-        for frame in batches:
-            dense = _dense(frame, num_features)
-            yield pd.DataFrame({"movie_id": frame["movie_id"].to_numpy(dtype=np.int64),
-                                "features": list((dense @ matrix).astype(np.float32))})
-
-    return project
+CLOSE = 0.5
+#: Allowance for rounding in the bounds.
+SLACK = 1e-9
 
 
 def exact_pair_similarity(pairs: DataFrame, unit: DataFrame) -> DataFrame:
@@ -173,15 +162,34 @@ def exact_pair_similarity(pairs: DataFrame, unit: DataFrame) -> DataFrame:
                          F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x).alias("similarity"))
 
 
-def approx_items_top_k(unit: DataFrame, k: int = 10, num_features: int = 1000, dims: int = PROJECTION_DIMS,
-                       candidates: int = CANDIDATES, seed: int = PROJECTION_SEED) -> DataFrame:
-    """Approximate k nearest neighbours by metadata cosine, with exact reported similarities."""
-    vectors = unit.select("movie_id", "buckets", "weights")
-    projected = vectors.mapInPandas(_projector(num_features, dims, seed), "movie_id bigint, features array<float>")
-    items = projected.withColumnRenamed("movie_id", "similar_id")
-    self_pairs = vectors.select("movie_id", F.col("movie_id").alias("similar_id"))
-    proposals = top_k_by_dot(projected, items, candidates, user_col="movie_id", item_col="similar_id",
-                             seen=self_pairs)
-    scored = exact_pair_similarity(proposals.select("movie_id", "similar_id"), vectors)
+def close_pair_candidates(unit: DataFrame, least: float = CLOSE) -> DataFrame:
+    """Pairs ``(movie_id, similar_id)``, smaller id first, that hold every pair with a cosine of ``least`` or more.
+
+    Each vector's buckets are put in one order, rare buckets first.  At the first
+    bucket that two vectors share, their cosine is at most the product of their
+    weights there plus the product of the lengths of what follows.  Pairs meet in
+    an index of buckets, and only where this bound reaches ``least``; a vector's
+    frequent last buckets, too short to reach it, are not in the index at all.
+    """
+    entries = unit.select("movie_id", F.inline(F.arrays_zip(F.col("buckets").alias("bucket"), F.col("weights").alias("weight")))).where("weight > 0")
+    holders = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("holders"))
+    onwards = Window.partitionBy("movie_id").orderBy("holders", "bucket").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    square = F.col("weight") * F.col("weight")
+    index = entries.join(holders, "bucket").withColumn("left", F.sum(square).over(onwards)).where(F.sqrt("left") >= least - SLACK)
+    index = materialize(index.select("bucket", "movie_id", "weight", F.sqrt(F.greatest(F.col("left") - square, F.lit(0.0))).alias("after")))
+    a, b = index.alias("a"), index.alias("b")
+    bound = F.col("a.weight") * F.col("b.weight") + F.col("a.after") * F.col("b.after")
+    met = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.movie_id") < F.col("b.movie_id")) & (bound >= least - SLACK))
+    return met.select(F.col("a.movie_id").alias("movie_id"), F.col("b.movie_id").alias("similar_id")).distinct()
+
+
+def close_items_top_k(unit: DataFrame, k: int = 10, least: float = CLOSE) -> DataFrame:
+    """Each movie's ``k`` most similar others among those with a cosine of ``least`` or more.
+
+    No such neighbour is missed, and reported similarities are exact; pairs below ``least`` are hardly ever scored.
+    """
+    scored = exact_pair_similarity(close_pair_candidates(unit, least), unit.select("movie_id", "buckets", "weights"))
+    pairs = scored.where(F.col("similarity") >= least - SLACK)
+    both = pairs.unionByName(pairs.select(F.col("similar_id").alias("movie_id"), F.col("movie_id").alias("similar_id"), "similarity"))
     order = [F.round("similarity", SIM_DECIMALS).desc(), F.col("similar_id").asc()]
-    return rank_within(scored, ["movie_id"], order, k).select("movie_id", "rank", "similar_id", "similarity")
+    return rank_within(both, ["movie_id"], order, k).select("movie_id", "rank", "similar_id", "similarity")

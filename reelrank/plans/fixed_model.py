@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators import cleaning, hybrid, metrics
+from reelrank.operators import cleaning, hybrid, intervals, metrics
 from reelrank.operators.factors import FactorModel, with_details
 from reelrank.operators.cleaning import MOVIES_LATEST_VERSION_SQL, SPLIT_RATINGS_SQL
 from reelrank.operators.tfidf import ContentModel, _content_sql
@@ -87,6 +87,14 @@ def evaluate(model: FactorModel, data: HoldoutData, k: int = TOP_N, with_counts:
     return out if with_counts else out.select(*cols)
 
 
+def evaluation_intervals(model: FactorModel, data: HoldoutData, k: int = TOP_N) -> DataFrame:
+    """The four metrics with 95 % confidence intervals: metric, estimate, low, high."""
+    test = materialize(model.score_all(data.labelled.where("split = 'test'")))
+    recommended = materialize(model.recommend(k))
+    estimates = metrics.metrics_table(metrics.holdout_evaluation(test, recommended)).withColumnRenamed("value", "estimate")
+    return estimates.join(intervals.metric_intervals(intervals.user_totals(test, recommended)), "metric").select("metric", "estimate", "low", "high")
+
+
 def weight_sweep(hybrid_rows: DataFrame, relevant: DataFrame, weights: list[float], k: int = TOP_N) -> DataFrame:
     """Precision, recall, F1 and hits of the top k after re-blending with each cf weight.
 

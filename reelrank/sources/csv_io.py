@@ -10,6 +10,8 @@ the header line.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -17,15 +19,28 @@ _NULL_MARKER = "\u0000null\u0000"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder ``path`` with header CSV part files of ``df`` (an eager write)."""
+    """Make ``path`` a folder of header CSV part files of ``df`` (an eager write).
+
+    The files are written to a new folder beside ``path``, which takes its place
+    only when complete: a job that fails leaves an earlier result as it was.  An
+    earlier result is kept as ``<path>.before-<time>``; nothing is deleted.
+    """
+    spark, target = df.sparkSession, path.rstrip("/")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    beside = f"{target}.new-{stamp}"
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(beside)
     )
+    new, current, before = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (beside, target, f"{target}.before-{stamp}"))
+    fs = current.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(current) and not fs.rename(current, before):
+        raise OSError(f"could not set aside {target}; the new result is in {beside}")
+    if not fs.rename(new, current):
+        raise OSError(f"could not move {beside} to {target}; an earlier result is in {before}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

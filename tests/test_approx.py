@@ -3,6 +3,7 @@
 import math
 
 from reelrank import jobs
+from reelrank.operators.similarity import close_pair_candidates
 from tests.conftest import data_dir
 from tests.oracle import duck
 
@@ -44,19 +45,17 @@ def test_quantiles_are_occurring_values_near_the_exact_rank(spark):
             assert lo - slack <= target <= hi + slack
 
 
-def test_approx_similar_items_recall(spark):
-    folder = data_dir("sf0.01")
-    exact = {(r.movie_id, r.similar_id): r.similarity for r in jobs.all_items_top10_similar(spark, folder).collect()}
-    approx = jobs.approx_similar_items(spark, folder).collect()
-    seen = set()
-    for r in approx:
-        assert r.movie_id != r.similar_id and (r.movie_id, r.similar_id) not in seen
-        seen.add((r.movie_id, r.similar_id))
-        if (r.movie_id, r.similar_id) in exact:
-            assert abs(exact[(r.movie_id, r.similar_id)] - r.similarity) <= 1e-9
-    strong = [p for p, s in exact.items() if s >= 0.5]
-    if strong:
-        assert sum(p in seen for p in strong) / len(strong) >= 0.9
+def test_no_close_neighbour_is_missed(spark):
+    """On a catalogue of 6,000 movies, where most pairs must stay unscored."""
+    folder = data_dir("sf0.1")
+    exact = {(r.movie_id, r.similar_id): (r["rank"], r.similarity) for r in jobs.all_items_top10_similar(spark, folder).collect()}
+    found = {(r.movie_id, r.similar_id): (r["rank"], r.similarity) for r in jobs.approx_similar_items(spark, folder).collect()}
+    assert all(a != b and s >= 0.5 - 1e-9 for (a, b), (_, s) in found.items())
+    strong = {pair for pair, (_, similarity) in exact.items() if similarity >= 0.5}
+    assert strong and strong <= set(found)
+    assert all(found[pair][0] == exact[pair][0] and abs(found[pair][1] - exact[pair][1]) < 1e-9 for pair in strong)
+    unit = jobs._content_model(spark, folder).unit
+    assert close_pair_candidates(unit).count() < 0.05 * unit.count() ** 2 / 2
 
 
 def test_approx_top10_recall(spark):

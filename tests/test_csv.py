@@ -1,3 +1,8 @@
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
 from reelrank.sources.csv_io import read_csv, write_csv
 from reelrank.sources.schemas import CLEAN_MOVIES, RECOMMENDATIONS
 
@@ -24,3 +29,15 @@ def test_recommendations_round_trip_keeps_doubles(spark, scratch):
     for part in glob.glob(f"{scratch}/r/part-*.csv"):
         with open(part, encoding="utf-8") as fh:
             assert fh.readline().startswith("user_id,rank,movie_id")
+
+
+def test_a_failed_job_leaves_the_earlier_result(spark, scratch):
+    path = f"{scratch}/result"
+    write_csv(spark.range(3), path)
+    with pytest.raises(Exception, match="made up to fail"):
+        write_csv(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("made up to fail")))), path)
+    assert read_csv(spark, path, spark.range(1).schema).count() == 3
+    write_csv(spark.range(7), path + "/")
+    assert read_csv(spark, path, spark.range(1).schema).count() == 7
+    kept = [name for name in os.listdir(scratch) if name.startswith("result.before-")]
+    assert len(kept) == 1 and read_csv(spark, f"{scratch}/{kept[0]}", spark.range(1).schema).count() == 3
