@@ -36,6 +36,8 @@ MOST_DIFFERENT = 2 * CHUNKS - 1
 BLOCK = 1 << 14
 #: Size of the table of shingle frequencies, whatever the input.
 FREQUENCY_CELLS = 1 << 16
+#: Bits of the parity table of a set.
+PARITY_BITS = 1 << 10
 
 _DRAW = np.random.default_rng(SEED)
 _PLACES = _DRAW.integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -67,17 +69,27 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(8)).astype("<u2").view("<i8")
 
 
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """Whether each of ``PARITY_BITS`` cells holds an odd number of members, packed into signed numbers.
+
+    Every member that only one of two sets has turns one bit, so the tables of two
+    sets differ in no more bits than the sets differ in members.
+    """
+    counts = np.bincount((hashes >> np.uint64(20)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS)
+    return np.packbits(counts % 2 == 1).view("<i8")
+
+
 def signatures(text: Column, width: int = WIDTH) -> Column:
-    """Struct of every text's shingle count, digest of its shingle set and signature; a null text counts as empty."""
+    """Struct of every text's shingle count and its set's digest, signature and parity table; a null text counts as empty."""
 
-    @F.pandas_udf("n_shingles long, digest binary, signature array<long>")
+    @F.pandas_udf("n_shingles long, digest binary, signature array<long>, parity array<long>")
     def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
             for value in texts:
                 hashes = shingles(value or "", width)
-                rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), signature(hashes) if len(hashes) else []))
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "signature"])
+                rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), signature(hashes) if len(hashes) else [], parity(hashes)))
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "signature", "parity"])
 
     return measured(text)
 
@@ -104,6 +116,12 @@ def _overlap_reaches(shared: Column, a: Column, b: Column) -> Column:
     return (100 + PERCENT) * shared >= PERCENT * (a + b)
 
 
+def _may_overlap(parity_a: str, parity_b: str, a: Column, b: Column) -> Column:
+    """Whether two parity tables allow that sets of sizes ``a`` and ``b`` are similar enough."""
+    bits = sum((F.bit_count(F.col(parity_a)[i].bitwiseXOR(F.col(parity_b)[i])) for i in range(1, PARITY_BITS // 64)), F.bit_count(F.col(parity_a)[0].bitwiseXOR(F.col(parity_b)[0])))
+    return (100 + PERCENT) * bits <= (100 - PERCENT) * (a + b)
+
+
 def _shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """Packed shingle hashes of the documents in ``ids``: id and hashes."""
 
@@ -124,10 +142,10 @@ def _confirmed(pairs: DataFrame, prints: DataFrame, sets: DataFrame) -> DataFram
         return pd.Series([len(np.intersect1d(a, b, assume_unique=True)) for a, b in unpacked], dtype="int64")
 
     for side in ("a", "b"):
-        pairs = pairs.join(prints.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("signature").alias(f"signature_{side}")), side)
+        pairs = pairs.join(prints.select(F.col("id").alias(side), *(F.col(c).alias(f"{new}_{side}") for c, new in (("n_shingles", "n"), ("signature", "signature"), ("parity", "parity")))), side)
     smaller = F.least("n_a", "n_b")
     close = pairs.where(_overlap_reaches(smaller, F.col("n_a"), F.col("n_b")) & (differing_values(F.col("signature_a"), F.col("signature_b")) <= MOST_DIFFERENT))
-    close = close.select("a", "b", "n_a", "n_b")
+    close = close.where(_may_overlap("parity_a", "parity_b", F.col("n_a"), F.col("n_b"))).select("a", "b", "n_a", "n_b")
     for side in ("a", "b"):
         close = close.join(sets.select(F.col("id").alias(side), F.col("hashes").alias(f"hashes_{side}")), side)
     counted = close.select("a", "b", "n_a", "n_b", common("hashes_a", "hashes_b").alias("shared"))
@@ -151,13 +169,15 @@ def _frequencies(sets: DataFrame) -> np.ndarray:
     return cells
 
 
-def _pairs_by_rare_shingles(sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _pairs_by_rare_shingles(sets: DataFrame, prints: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of ids (a, b) from different groups that may be similar enough, judged by their rarest shingles.
 
     Shingles are put in one order, rare ones first.  At the first shingle that
-    two sets share, each must have enough members left to reach the overlap.
+    two sets share, each must have enough members left to reach the overlap, and
+    their parity tables must allow it.
     In a family of edited copies, texts with many edits of their own thus meet
-    nobody, however large the family.
+    nobody, however large the family.  Shingles that stand in the same documents,
+    such as those of one passage, count as one.
     """
     frequencies = _frequencies(sets)
 
@@ -174,10 +194,14 @@ def _pairs_by_rare_shingles(sets: DataFrame, groups: DataFrame) -> DataFrame:
 
     size = (F.length("hashes") / 8).cast("long")
     grouped = sets.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    rare = grouped.select("id", F.coalesce("component", "id").alias("group"), size.alias("n"), F.explode(rarest("hashes")).alias("rare")).select("id", "group", "n", "rare.*")
-    left, right = (rare.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "group", "n", "left"))) for side in ("a", "b"))
-    enough = _overlap_reaches(F.least("left_a", "left_b"), F.col("n_a"), F.col("n_b"))
-    met = left.join(right, (left["shingle"] == right["shingle"]) & (F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b")) & enough)
+    rare = grouped.select("id", F.coalesce("component", "id").alias("group"), size.alias("n"), F.explode(rarest("hashes")).alias("rare"))
+    rare = materialize(rare.select("id", "group", "n", "rare.*"))
+    holders = rare.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"), F.bit_xor(F.xxhash64("id")).alias("ids"), F.min("group").alias("low"), F.max("group").alias("high"))
+    shared = holders.where("low < high").select("shingle", F.xxhash64("times", "ids").alias("holders"))
+    rare = materialize(rare.join(shared, "shingle").groupBy("holders", "id", "group", "n").agg(F.max("left").alias("left")).join(prints.select("id", "parity"), "id"))
+    left, right = (rare.select("holders", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "group", "n", "left", "parity"))) for side in ("a", "b"))
+    enough = _overlap_reaches(F.least("left_a", "left_b"), F.col("n_a"), F.col("n_b")) & _may_overlap("parity_a", "parity_b", F.col("n_a"), F.col("n_b"))
+    met = left.join(right, (left["holders"] == right["holders"]) & (F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b")) & enough)
     return met.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
@@ -197,7 +221,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     measured = materialize(docs.select("doc_id", signatures(F.col("text"), width).alias("m")).select("doc_id", "m.*"))
     prints = materialize(measured.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.first("parity").alias("parity")))
     entries = prints.select("id", F.explode(index_keys(F.col("signature"))).alias("key"))
     hubs = entries.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     met = materialize(entries.join(hubs, "key").select("id", F.explode(F.array("low", "high")).alias("hub")).distinct())
@@ -205,7 +229,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     sets = materialize(_shingle_sets(docs, met.select("id").distinct(), width))
     pairs = met.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
     groups = connected_components(_confirmed(pairs, prints, sets))
-    further = _confirmed(_pairs_by_rare_shingles(sets, groups), prints, sets)
+    further = _confirmed(_pairs_by_rare_shingles(sets, prints, groups), prints, sets)
     groups = connected_components(groups.select("node", "component").union(further))
 
     named = prints.join(groups, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("component"))
