@@ -27,7 +27,7 @@ from reelrank.llm.workers import once_per_worker
 #: Characters of one chunk.
 CHUNK_CHARS = 1 << 15
 #: Compiled states kept per Python worker; beyond it the table starts anew.
-COMPILED_STATES = 100_000
+COMPILED_STATES = 400_000
 #: Longer words are counted anew each time, so that the memory of counted words stays small.
 REMEMBERED_BYTES = 256
 _NEVER = 1 << 62
@@ -68,6 +68,7 @@ class CountingTransducer:
         self._states: list[tuple] = []
         self._numbers: dict[tuple, int] = {}
         self._moves: list[dict[int, tuple[int, int]]] = []
+        self._apart: dict[tuple[int, int], bool] = {}
         self._number(((0, None, 0),))
 
     def _number(self, state: tuple) -> int:
@@ -102,8 +103,12 @@ class CountingTransducer:
             if self._children[child]:
                 under_way.append((child, before, offset))
             token = self._token[child]
-            if last is None and token is not None and (before is None or self._stay_apart(before, token)):
-                last, count = token, offset + 1
+            if last is None and token is not None:
+                apart = before is None or self._apart.get((before, token))
+                if apart is None:
+                    apart = self._apart[before, token] = self._stay_apart(before, token)
+                if apart:
+                    last, count = token, offset + 1
         reached = (*((node, before, offset - count) for node, before, offset in under_way), (0, last, 0))
         move = self._moves[state][byte] = (self._number(reached), count)
         return move
