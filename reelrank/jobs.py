@@ -552,6 +552,13 @@ def merge_movie_catalogue(spark: SparkSession, base: str) -> DataFrame:
     return merge_catalogue(t.movies(), parse_movie_lines(lines), lines)
 
 
+def merge_uploaded_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Current ratings with all valid uploaded ones merged in."""
+    from reelrank.operators.merge import merge_uploaded_ratings as merged
+
+    return merged(clean_ratings(spark, base), ingest_rating_uploads(spark, base))
+
+
 def merge_ratings_batches(spark: SparkSession, base: str) -> DataFrame:
     """Daily loads merged into a keyed current-ratings table (fresh table, all loads)."""
     from reelrank.plans.batches import merge_daily_loads

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.sources.uploads import INGEST_MOVIE_UPLOADS_SQL
+from reelrank.operators.cleaning import CLEAN_RATINGS_SQL
+from reelrank.sources.uploads import INGEST_MOVIE_UPLOADS_SQL, INGEST_RATING_UPLOADS_SQL
 
 LONG_MIN = -(2**63)
 
@@ -39,6 +40,31 @@ def merge_catalogue(movies: DataFrame, feed: DataFrame, lines: DataFrame) -> Dat
 
 
 # DuckDB statement stating the same result over the raw table views.
+def merge_uploaded_ratings(current: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Merge valid uploaded ratings into the current ones: user_id, movie_id, rating, ts, source.
+
+    ``current`` has one rating per user and movie; without a ``source`` column its
+    rows count as 'log'.  ``uploads`` are parsed lines, of which those with an error
+    are left out.  Per pair the latest ts wins (a null ts is the earliest), then the
+    highest rating, then the log.  Merging the same uploads again changes nothing.
+    """
+    columns = ["user_id", "movie_id", "rating", "ts"]
+    source = F.col("source") if "source" in current.columns else F.lit("log")
+    versions = current.select(*columns, source.alias("source")).unionByName(
+        uploads.where(F.col("error").isNull()).select(*columns, F.lit("upload").alias("source")))
+    newest = F.max(F.struct(F.col("ts").isNotNull(), "ts", "rating", F.col("source") == "log", "source"))
+    return versions.groupBy("user_id", "movie_id").agg(newest.alias("w")).select("user_id", "movie_id", "w.rating", "w.ts", "w.source")
+
+
+MERGE_UPLOADED_RATINGS_SQL = f"""
+WITH v AS (
+  SELECT user_id, movie_id, rating, ts, 'log' AS source FROM ({CLEAN_RATINGS_SQL})
+  UNION ALL
+  SELECT user_id, movie_id, rating, ts, 'upload' FROM ({INGEST_RATING_UPLOADS_SQL}) WHERE error IS NULL)
+SELECT user_id, movie_id, rating, ts, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, rating DESC, source) AS place FROM v)
+WHERE place = 1"""
+
 MERGE_MOVIE_CATALOGUE_SQL = """
 WITH feed AS (""" + INGEST_MOVIE_UPLOADS_SQL + """),
 v AS (
