@@ -42,6 +42,15 @@ class PieceMemory:
             return list(self._compute([text]))  # runs of white space: taken as a whole
         return [*self._compute([first]), *values]
 
+    def prepare(self, texts: list[str]) -> None:
+        """Work out the unseen pieces of several texts in one call of ``compute``, which pays where it handles many at once."""
+        words = set().union(*(text.split(" ")[1:] for text in texts))
+        unseen = words.difference(self._after_space)
+        if len(self._after_space) + len(unseen) > self._size:
+            self._after_space.clear()
+            unseen = words
+        self._learn(unseen)
+
     def _learn(self, words: set[str]) -> None:
         whole = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
         self._after_space.update(dict.fromkeys(words))

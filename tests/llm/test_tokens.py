@@ -1,7 +1,9 @@
 import os
+import random
 import tempfile
 import tracemalloc
 import zlib
+from array import array
 
 import numpy as np
 import pytest
@@ -97,3 +99,15 @@ def test_columns_over_odd_documents_and_an_empty_table(odd_documents):
     counted = token_counts.token_counts(odd_documents, PATH)
     assert [r.n_tokens for r in counted.orderBy("doc_id").collect()] == [len(library_ids(t or "")) for t in ODD_TEXTS]
     assert token_counts.token_counts(odd_documents.limit(0), PATH).count() == 0
+
+
+def test_words_merged_together_equal_words_merged_alone():
+    draw = random.Random(1)
+    words = {"".join(draw.choices("abcest hnoé日", k=draw.randint(1, 70))) for _ in range(3000)}
+    assert CODEC.merge_all(words) == {w: array("I", CODEC.merge(w.encode())).tobytes() for w in words}
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(TEXTS, max_size=5))
+def test_ids_of_many_texts_equal_the_library(texts):
+    assert [ids.tolist() for ids in CODEC.encode_all(texts)] == [library_ids(t) for t in texts]
