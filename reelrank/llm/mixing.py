@@ -1,26 +1,40 @@
 """Mixing sources to target weights by entropy balancing.
 
-Every document gets a rate, the expected number of its copies in the mix.  Of
-all rates that give each source its target of words, the chosen ones stay
-closest to 1 in relative entropy, counted per word.  They have the form
-exp(tilt), one tilt for each constraint, and Newton's method finds the tilts.
-Rates are then rounded into whole copies.
+Every document gets a rate, the expected number of its copies in the mix.  The
+rates give each source exactly its target of words.  Sources differ in their
+languages and text lengths, so new source weights would shift these too; the
+rates also keep the words of each language and length class near what the
+corpus has, as far as the sources allow.  Of all such rates, the chosen ones
+stay closest to 1 in relative entropy, counted per word: they are exponential
+in one tilt for each constraint.  Newton's method finds the tilts; every step
+sums gradient and curvature over the corpus.  Rates are then rounded into whole
+copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.session import materialize
+
 #: Weights of the sources in their order, repeating.
 WEIGHTS = (5, 2, 1)
 #: No source, and so no document, is taken more often than this.
 MOST_REPEATS = 3
-#: Newton steps; each far one moves a tilt by about 1, the last few double the exact digits.
-NEWTON_STEPS = 60
+#: Languages whose words are balanced; all others count as one more class.
+LANGUAGES = ("en", "de", "fr", "es")
+#: Least words of the length classes above the shortest one.
+LENGTHS = (100, 1_000)
+#: Share of all words by which a class may miss its constraint for each unit of its tilt: sources come first.
+SLACK = 0.1
+#: Most Newton steps, and the share of all words that the last gradient may differ from zero.
+NEWTON_STEPS = 20
+PRECISION = 1e-6
 #: Documents rounded together; larger sources are split.
 GROUP_ROWS = 2_000
 
@@ -53,16 +67,65 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS) -> DataFr
         F.least(most.cast("double"), F.max("level").over(everything) * F.col("weight")).alias("target"))
 
 
-def balanced_rate(size: Column, target: Column) -> Column:
-    """exp(tilt) with which a source of ``size`` words gives ``target``: Newton steps on the convex dual.
+def _marks(lang: Column, size: Column) -> list[Column]:
+    """0 or 1 for every balanced class: the languages, then the length classes above the shortest."""
+    language = [F.coalesce(lang == name, F.lit(False)) for name in LANGUAGES]
+    length = [(size >= low) & ((size < high) if high else F.lit(True)) for low, high in zip(LENGTHS, [*LENGTHS[1:], None])]
+    return [mark.cast("double") for mark in [*language, *length]]
+
 
-    The dual of a source is size * exp(tilt) - target * tilt; its slope is the
-    surplus of words and its curvature the words taken.
+def tilted_rates(cells: DataFrame, tilts: Sequence[float]) -> DataFrame:
+    """``cells`` with ``rate``: exp(tilts of the classes) times a factor that gives each source its target.
+
+    No rate exceeds ``MOST_REPEATS``.  Cells that reach it first, by their tilt, fill up, and the others of
+    the source share the rest; the largest factor found along this order is the final one.
+    """
+    tilted = cells.withColumn("tilt", F.exp(sum((F.element_at("marks", i + 1) * float(t) for i, t in enumerate(tilts)), F.lit(0.0))))
+    # A source has at most one cell for each pair of classes.
+    order = Window.partitionBy("source").orderBy(F.desc("tilt"), "marks")
+    full = F.coalesce(F.sum(F.col("words") * MOST_REPEATS).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("words") * F.col("tilt")).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    factors = tilted.withColumn("factor", F.when(rest > 0, (F.col("target") - full) / rest))
+    factor = F.coalesce(F.max("factor").over(Window.partitionBy("source")), F.lit(1.0))
+    return factors.withColumn("rate", F.least(F.lit(float(MOST_REPEATS)), factor * F.col("tilt"))).drop("factor", "tilt")
+
+
+def balancing_tilts(cells: DataFrame) -> list[float]:
+    """Tilts of the classes by Newton steps on the convex dual, whose source tilts are solved exactly within each step.
+
+    Every step sums over all ``cells`` the words that the present rates take:
+    the gradient is each class's surplus of words, the curvature their
+    covariance within sources, of documents below the largest rate.
     """
-    ratio = F.coalesce(target / F.when(size > 0, size), F.lit(1.0))
-    step = lambda tilt, _: tilt + ratio * F.exp(-tilt) - 1
-    tilt = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
-    return F.exp(tilt)
+    count = len(LANGUAGES) + len(LENGTHS)
+    tilts, longest, last = np.zeros(count), 1.0, np.inf
+    mark = [F.element_at("marks", i + 1) for i in range(count)]
+    pairs = [(i, j) for i in range(count) for j in range(i, count)]
+    for _ in range(NEWTON_STEPS):
+        taken = F.col("words") * F.col("rate")
+        free = F.when(F.col("rate") < MOST_REPEATS, taken).otherwise(0.0)
+        by_source = tilted_rates(cells, tilts).groupBy("source").agg(
+            F.sum("words").alias("words"), F.sum(free).alias("free"),
+            *(F.sum((taken - F.col("words")) * m).alias(f"surplus{i}") for i, m in enumerate(mark)),
+            *(F.sum(free * m).alias(f"free{i}") for i, m in enumerate(mark)),
+            *(F.sum(free * mark[i] * mark[j]).alias(f"both{i}_{j}") for i, j in pairs))
+        spread = lambda i, j: F.col(f"both{i}_{j}") - F.when(F.col("free") > 0, F.col(f"free{i}") * F.col(f"free{j}") / F.col("free")).otherwise(0.0)
+        sums = by_source.agg(F.sum("words"), *(F.sum(f"surplus{i}") for i in range(count)), *(F.sum(spread(i, j)) for i, j in pairs)).first()
+        if not sums[0]:
+            break
+        gradient = np.array(sums[1 : count + 1]) / sums[0] + SLACK * tilts
+        curvature = np.zeros((count, count))
+        for (i, j), value in zip(pairs, sums[count + 1 :], strict=True):
+            curvature[i, j] = curvature[j, i] = value / sums[0]
+        size = float(np.abs(gradient).max())
+        if size < PRECISION:
+            break
+        if size > last:  # too far: halve the way from here on
+            longest /= 2
+        step = -np.linalg.solve(curvature + SLACK * np.eye(count), gradient)
+        tilts = tilts + step * min(1.0, longest / np.abs(step).max())
+        last = size
+    return tilts.tolist()
 
 
 def _round_group(rows: pd.DataFrame) -> pd.DataFrame:
@@ -81,15 +144,22 @@ def _round_group(rows: pd.DataFrame) -> pd.DataFrame:
 def mix_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS, key: str = "doc_id") -> DataFrame:
     """Copies of every document in the mix: its key, source, size, source_size, target, copies.
 
-    Takes doc_id, text and source and ignores other columns.  Null is a source
-    of its own.  Equal input gives equal copies, whatever the partitions.
+    Takes doc_id, text, source and lang, if there is one, and ignores other columns.  A null source
+    is one of its own; a null language belongs to the class of other ones.  Repeated rows are
+    documents of their own.  Equal input gives equal copies, whatever the partitions.
     ``key`` names the column of whole numbers that tells the rows apart, if
     doc_id doesn't.
     """
-    sizes = docs.select("doc_id", F.col(key).alias("key"), "source", word_count(F.col("text")).alias("size"))
-    targets = source_targets(sizes, weights)
-    rated = targets.withColumn("rate", balanced_rate(F.col("source_size"), F.col("target")))
-    joined = sizes.alias("d").join(rated.alias("s"), F.expr("d.source <=> s.source")).select(
+    size = word_count(F.col("text"))
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    sizes = docs.select("doc_id", F.col(key).alias("key"), "source", size.alias("size"), F.array(*_marks(lang, size)).alias("marks"))
+    # Documents of one source and the same classes share all tilts, so the sums run over one row for each such cell.
+    cells = materialize(sizes.groupBy("source", "marks").agg(F.sum("size").alias("size"), F.count("*").alias("documents")))
+    targets = source_targets(cells, weights).drop("documents")
+    balanced = materialize(cells.withColumnRenamed("size", "words").alias("c").join(targets.alias("s"), F.expr("c.source <=> s.source")).select(
+        "c.source", "marks", "words", "documents", "source_size", "target"))
+    rated = tilted_rates(balanced, balancing_tilts(balanced)).withColumn("documents", F.sum("documents").over(Window.partitionBy("source")))
+    joined = sizes.alias("d").join(rated.alias("s"), F.expr("d.source <=> s.source AND d.marks = s.marks")).select(
         "d.doc_id", "d.key", "d.source", "d.size", "s.source_size", "s.target", "s.rate",
         F.pmod(F.xxhash64(F.coalesce("d.doc_id", "d.key")), F.ceil(F.col("s.documents") / GROUP_ROWS)).alias("group"))
     return joined.groupBy("source", "group").applyInPandas(

@@ -162,3 +162,39 @@ def test_toxicity_on_held_out_documents(spark):
 def test_toxicity_without_labels_scores_zero(spark, odd_documents):
     model = toxicity.train_toxicity(odd_documents, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
     assert all(r.predicted == 0 for r in toxicity.score_documents(odd_documents, model).collect())
+
+
+def direct_rates(rows, targets):
+    """Rates of a table of (source, classes, words) by plain descent on the dual, with source factors by bisection."""
+    total, tilts = sum(words for _, _, words in rows), np.zeros(len(rows[0][1]))
+    marks, words = np.array([m for _, m, _ in rows]), np.array([w for _, _, w in rows], float)
+    for _ in range(4_000):
+        rates = np.exp(marks @ tilts)
+        for source, target in targets.items():
+            own = np.array([s == source for s, _, _ in rows])
+            low, high = 0.0, 1e6
+            for _ in range(60):
+                middle = (low + high) / 2
+                low, high = (middle, high) if (np.minimum(3, middle * rates[own]) * words[own]).sum() < target else (low, middle)
+            rates[own] = np.minimum(3, high * rates[own])
+        gradient = marks.T @ (words * (rates - 1)) / total + mixing.SLACK * tilts
+        if np.abs(gradient).max() < 1e-7:
+            break
+        tilts -= 3 * gradient
+    return rates
+
+
+def test_balanced_rates_equal_a_direct_solution(spark):
+    draw = np.random.default_rng(5)
+    cells = {(f"s{s}", tuple(float(draw.random() < 0.4) for _ in range(6))) for s in range(4) for _ in range(9)}
+    rows = [(source, list(marks), int(draw.integers(1, 1000))) for source, marks in sorted(cells)]
+    sizes = collections.Counter()
+    for source, _, words in rows:
+        sizes[source] += words
+    targets = {"s0": 3.0 * sizes["s0"], "s1": 0.5 * sizes["s1"], "s2": 0.2 * sizes["s2"]}
+    targets["s3"] = sum(sizes.values()) - sum(targets.values())
+    assert 0 < targets["s3"] < 3 * sizes["s3"]
+    table = spark.createDataFrame([(*row, targets[row[0]]) for row in rows], "source string, marks array<double>, words long, target double")
+    found = {(r.source, tuple(r.marks)): r.rate for r in mixing.tilted_rates(table, mixing.balancing_tilts(table)).collect()}
+    for (source, marks, _), rate in zip(rows, direct_rates(rows, targets), strict=True):
+        assert found[source, tuple(marks)] == pytest.approx(rate, abs=1e-3)
