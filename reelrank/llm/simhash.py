@@ -71,7 +71,8 @@ def close_fingerprints(prints: DataFrame, columns: list[str]) -> DataFrame:
     differing = F.bit_count(F.col("left_fingerprint").bitwiseXOR(F.col("right_fingerprint")))
     whole_half = F.shiftright("key", 32) % 64 == 32
     once = ~whole_half | (F.col("left_fingerprint") < F.col("right_fingerprint"))
-    left, right = index("left", 0), index("right", 1)
+    # The index has about 35 rows a fingerprint, which size estimates miss: a broadcast of it could fill the driver.
+    left, right = index("left", 0), index("right", 1).hint("merge")
     return left.join(right, "key").where((differing <= MOST_BITS) & once).drop("key", "left_fingerprint", "right_fingerprint")
 
 

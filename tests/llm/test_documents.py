@@ -82,6 +82,13 @@ def test_close_fingerprints_finds_every_pair_within_two_bits(spark):
     assert found == {frozenset((i, j)) for i, a in enumerate(ordered) for j, b in enumerate(ordered) if i < j and ((a ^ b) % 2**64).bit_count() <= 2}
 
 
+def test_fingerprint_index_is_never_broadcast(spark, capsys):
+    prints = spark.range(100).selectExpr("id AS first", "id * 7919 AS fingerprint")
+    simhash.close_fingerprints(prints, ["first"]).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_odd_documents_get_groups(odd_documents):
     found = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(odd_documents).collect()}
     assert len(found) == len(ODD_TEXTS) and found[1] == found[2] == found[3] == 0 and found[14] == 13
