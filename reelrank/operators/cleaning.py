@@ -11,6 +11,8 @@ every movie.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ LONG_MIN = -(2**63)
 RATING_KEY = ["user_id", "movie_id"]
 METADATA_COLUMNS = ["genres", "director", "actors"]
 
+#: Rows that one task deduplicates; both of its hash tables then take about 200 MB.
+ROWS_PER_TASK = 1_000_000
+
 
 def drop_incomplete(ratings: DataFrame) -> DataFrame:
     """Keep rows with a user, a movie and a numeric (non-NaN) rating.
@@ -34,24 +39,41 @@ def drop_incomplete(ratings: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_pair(ratings: DataFrame) -> DataFrame:
+def dealt_by_pair(ratings: DataFrame, rows: int | None = None) -> DataFrame:
+    """``ratings`` with all rows of a (user_id, movie_id) pair in one partition.
+
+    Given the number of ``rows``, large tables get one partition per
+    ``ROWS_PER_TASK``.  The session's partition count and adaptive merging
+    follow bytes on disk, a small part of what the same rows take in memory.
+    """
+    tasks = math.ceil((rows or 0) / ROWS_PER_TASK)
+    if tasks > ratings.sparkSession.sparkContext.defaultParallelism:
+        return ratings.repartition(tasks, *RATING_KEY)
+    return ratings.repartition(*RATING_KEY)
+
+
+def latest_per_pair(ratings: DataFrame, rows: int | None = None) -> DataFrame:
     """One row per (user_id, movie_id): greatest ts (null lowest), then greatest rating.
 
     The rows are dealt by pair once; both hash aggregations then run where
     the pair already lies.  The first keeps the highest rating per (pair,
     ts), the second takes the rating of the greatest ts, which is now unique
     per pair.  The result does not depend on row order or partitioning.
+    ``rows``, if known, bounds the memory of each task.
     """
     keyed = ratings.select(*RATING_KEY, "rating", F.coalesce(F.col("ts"), F.lit(LONG_MIN)).alias("_k"))
-    per_ts = keyed.repartition(*RATING_KEY).groupBy(*RATING_KEY, "_k").agg(F.max("rating").alias("rating"))
+    per_ts = dealt_by_pair(keyed, rows).groupBy(*RATING_KEY, "_k").agg(F.max("rating").alias("rating"))
     best = per_ts.groupBy(*RATING_KEY).agg(F.max_by("rating", "_k").alias("rating"), F.max("_k").alias("_k"))
     ts = F.when(F.col("_k") == F.lit(LONG_MIN), F.lit(None).cast("bigint")).otherwise(F.col("_k"))
     return best.select(*RATING_KEY, "rating", ts.alias("ts"))
 
 
 def clean_ratings(ratings: DataFrame) -> DataFrame:
-    """Drop incomplete ratings, then keep one deterministic rating per pair."""
-    return latest_per_pair(drop_incomplete(ratings))
+    """Drop incomplete ratings, then keep one deterministic rating per pair.
+
+    Counts the rows first, which Parquet answers from its footers.
+    """
+    return latest_per_pair(drop_incomplete(ratings), ratings.count())
 
 
 def latest_movies(movies: DataFrame) -> DataFrame:

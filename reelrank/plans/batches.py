@@ -63,7 +63,7 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
         deltas = spark.read.schema(TABLE_SCHEMA + ", step int").parquet(f"{root}/deltas")
         recent = deltas.where((F.col("step") > base_step) & (F.col("step") <= applied)).drop("step")
         parts = parts.unionByName(recent)
-        return latest_per_pair(parts)
+        return latest_per_pair(parts, parts.count())
     return parts
 
 

@@ -74,3 +74,11 @@ def test_clean_ratings_filter_reaches_the_scan(spark, scratch):
     plan = cleaning.clean_ratings(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(movie_id), IsNotNull(rating)" in plan
     assert "loaded_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_large_ratings_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 10)
+    rows = [(u, m, float(t % 5), t) for u in range(25) for m in range(20) for t in range(2)]
+    clean = cleaning.clean_ratings(ratings(spark, rows))
+    assert clean.rdd.getNumPartitions() == 100
+    assert sorted(map(tuple, clean.collect())) == sorted((u, m, 1.0, 1) for u in range(25) for m in range(20))
