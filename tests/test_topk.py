@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from reelrank.operators.similarity import all_items_top_k
-from reelrank.operators.topk import _depth_needed, top_k_by_dot
+from reelrank.operators.topk import _depth_needed, pairs_of_blocks, top_k_by_dot
 
 
 def brute_top_k(users, items, k, seen=None):
@@ -87,3 +87,22 @@ def test_all_items_top_k_equals_brute_force(spark):
     for s, v in vecs.items():
         scored = sorted((-round(float(v @ vecs[m]), 6), m) for m in vecs if m != s)
         assert lists[s] == [m for _, m in scored[:10]]
+
+
+def test_seen_movies_are_left_out_of_the_bounds(spark):
+    # Users 0 and 1 have seen all, or all but three, of the longest vectors, so these alone give no bound.
+    draw = np.random.default_rng(8)
+    items = draw.random((600, 4)) * (np.arange(600)[::-1, None] + 1.0)
+    users = draw.random((6, 4))
+    seen = {(0, m) for m in range(400)} | {(1, m) for m in range(3, 500)} | {(2, 1)}
+    user_rows, item_rows = (spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], f"{name} long, features array<double>")
+                            for x, name in ((users, "user_id"), (items, "movie_id")))
+    got = top_k_by_dot(user_rows, item_rows, 5, seen=spark.createDataFrame(sorted(seen), "user_id long, movie_id long")).collect()
+    lists = {u: [r.movie_id for r in sorted(got, key=lambda r: r["rank"]) if r.user_id == u] for u in range(6)}
+    assert lists == brute_top_k(dict(enumerate(users)), dict(enumerate(items)), 5, seen)
+
+
+def test_blocks_are_no_more_than_cores_need():
+    # 30 blocks of movies keep every core busy, so all users stay in one block and no movie is copied.
+    assert pairs_of_blocks(30, 30, 8, 1, 100) == (1, 30)
+    assert pairs_of_blocks(2_400_000, 600_000, 200) == (34, 6)
