@@ -8,7 +8,7 @@ task is two blocks and one block-by-block score matrix.  A
 ``WindowGroupLimit`` merge then picks each movie's best k over all blocks.
 
 Above a similarity: an inverted index with bounds finds all pairs that reach a
-given cosine and scores only a small part of the others.
+given cosine and multiplies only a small part of the others.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import rank_within
-from reelrank.operators.topk import _select_top, scoring_tasks
+from reelrank.operators.topk import _best_above, _select_top, scoring_tasks
 from reelrank.session import materialize
 
 BLOCK = 2000
@@ -154,42 +154,75 @@ SLACK = 1e-9
 def exact_pair_similarity(pairs: DataFrame, unit: DataFrame) -> DataFrame:
     """Exact cosine of ``(movie_id, similar_id)`` pairs from their unit vectors (array dot, JVM-side)."""
     a = unit.select("movie_id", F.col("buckets").alias("_ab"), F.col("weights").alias("_aw"))
-    b = unit.select(F.col("movie_id").alias("similar_id"), F.col("buckets").alias("_bb"),
-                    F.col("weights").alias("_bw"))
-    joined = pairs.join(a, "movie_id").join(b, "similar_id").withColumn("_bm", F.map_from_arrays("_bb", "_bw"))
+    # The maps are built before the join: once for each movie, not for each pair or bucket.
+    b = unit.select(F.col("movie_id").alias("similar_id"), F.map_from_arrays("buckets", "weights").alias("_bm"))
+    joined = pairs.join(a, "movie_id").join(b, "similar_id")
     products = F.zip_with("_ab", "_aw", lambda bk, w: w * F.coalesce(F.try_element_at(F.col("_bm"), bk), F.lit(0.0)))
     return joined.select("movie_id", "similar_id",
                          F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x).alias("similarity"))
 
 
-def close_pair_candidates(unit: DataFrame, least: float = CLOSE) -> DataFrame:
-    """Pairs ``(movie_id, similar_id)``, smaller id first, that hold every pair with a cosine of ``least`` or more.
+def _index(unit: DataFrame, least: float) -> DataFrame:
+    """``(bucket, movie_id)`` entries in which every two vectors with a cosine of ``least`` or more meet.
 
-    Each vector's buckets are put in one order, rare buckets first.  At the first
-    bucket that two vectors share, their cosine is at most the product of their
-    weights there plus the product of the lengths of what follows.  Pairs meet in
-    an index of buckets, and only where this bound reaches ``least``; a vector's
-    frequent last buckets, too short to reach it, are not in the index at all.
+    Each vector's buckets are put in one order, rare buckets first.  From the first
+    bucket that two vectors share, their cosine is at most the product of the lengths
+    of what follows, so a vector's frequent last buckets, too short to reach ``least``,
+    are left out.
     """
     entries = unit.select("movie_id", F.inline(F.arrays_zip(F.col("buckets").alias("bucket"), F.col("weights").alias("weight")))).where("weight > 0")
     holders = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("holders"))
     onwards = Window.partitionBy("movie_id").orderBy("holders", "bucket").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    square = F.col("weight") * F.col("weight")
-    index = entries.join(holders, "bucket").withColumn("left", F.sum(square).over(onwards)).where(F.sqrt("left") >= least - SLACK)
-    index = materialize(index.select("bucket", "movie_id", "weight", F.sqrt(F.greatest(F.col("left") - square, F.lit(0.0))).alias("after")))
-    a, b = index.alias("a"), index.alias("b")
-    bound = F.col("a.weight") * F.col("b.weight") + F.col("a.after") * F.col("b.after")
-    met = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.movie_id") < F.col("b.movie_id")) & (bound >= least - SLACK))
-    return met.select(F.col("a.movie_id").alias("movie_id"), F.col("b.movie_id").alias("similar_id")).distinct()
+    left = F.sum(F.col("weight") * F.col("weight")).over(onwards)
+    return entries.join(holders, "bucket").withColumn("left", left).where(F.sqrt("left") >= least - SLACK).select("bucket", "movie_id")
+
+
+def _close_in_bucket(k: int, width: int, least: float):
+    """Multiply the vectors of one bucket, or of two parts of it, and keep each one's best ``k`` that reach ``least``."""
+    def score(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("movie_id", kind="stable")
+        sides = [rows[rows["part"] == part] for part in sorted({int(key[1]), int(key[2])})]
+        ids = [side["movie_id"].to_numpy(dtype=np.int64) for side in sides]
+        dense = [_dense(side, width) for side in sides]
+        product = dense[0] @ dense[-1].T
+        if len(sides) == 1:
+            np.fill_diagonal(product, -np.inf)
+        found = []
+        for scores, own, others in ((product, ids[0], ids[-1]), (product.T, ids[-1], ids[0]))[:len(sides)]:
+            r, c, _ = _best_above(scores, np.full(len(own), least - SLACK), k, SIM_DECIMALS)
+            found.append(pd.DataFrame({"movie_id": own[r], "similar_id": others[c]}))
+        return pd.concat(found, ignore_index=True)
+
+    return score
+
+
+def close_pair_candidates(unit: DataFrame, least: float = CLOSE, k: int = 10, num_features: int = 1000,
+                          block: int = BLOCK) -> DataFrame:
+    """Pairs ``(movie_id, similar_id)`` that hold each movie's ``k`` nearest with a cosine of ``least`` or more.
+
+    Only vectors that meet in a bucket of the index are multiplied, all of a bucket at
+    once.  A bucket with more than ``block`` vectors is cut into parts, and every two
+    parts meet in a group of their own.
+    """
+    index = materialize(_index(unit, least))
+    parts = index.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    members = index.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("movie_id"), F.col("parts")).cast("int")).select(
+        "bucket", "movie_id", "part", other.alias("other"))
+    members = members.join(unit.select("movie_id", "buckets", "weights"), "movie_id").select(
+        "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "movie_id", "buckets", "weights")
+    groups = ["bucket", "low", "high"]
+    met = members.repartition(scoring_tasks(unit.sparkSession, num_features), *groups).groupBy(*groups)
+    return met.applyInPandas(_close_in_bucket(k, num_features, least), "movie_id bigint, similar_id bigint").distinct()
 
 
 def close_items_top_k(unit: DataFrame, k: int = 10, least: float = CLOSE) -> DataFrame:
     """Each movie's ``k`` most similar others among those with a cosine of ``least`` or more.
 
-    No such neighbour is missed, and reported similarities are exact; pairs below ``least`` are hardly ever scored.
+    No such neighbour is missed, and reported similarities are exact.
     """
-    scored = exact_pair_similarity(close_pair_candidates(unit, least), unit.select("movie_id", "buckets", "weights"))
-    pairs = scored.where(F.col("similarity") >= least - SLACK)
-    both = pairs.unionByName(pairs.select(F.col("similar_id").alias("movie_id"), F.col("movie_id").alias("similar_id"), "similarity"))
+    vectors = materialize(unit.select("movie_id", "buckets", "weights"))
+    scored = exact_pair_similarity(close_pair_candidates(vectors, least, k), vectors)
     order = [F.round("similarity", SIM_DECIMALS).desc(), F.col("similar_id").asc()]
-    return rank_within(both, ["movie_id"], order, k).select("movie_id", "rank", "similar_id", "similarity")
+    return rank_within(scored.where(F.col("similarity") >= least - SLACK), ["movie_id"], order, k).select(
+        "movie_id", "rank", "similar_id", "similarity")

@@ -3,7 +3,7 @@
 import math
 
 from reelrank import jobs
-from reelrank.operators.similarity import close_pair_candidates
+from reelrank.operators.similarity import close_items_top_k, close_pair_candidates
 from tests.conftest import data_dir
 from tests.oracle import duck
 
@@ -58,6 +58,18 @@ def test_no_close_neighbour_is_missed(spark):
     assert close_pair_candidates(unit).count() < 0.05 * unit.count() ** 2 / 2
 
 
+def test_equal_vectors_give_ten_pairs_each_whatever_the_parts(spark):
+    """Movies with equal metadata must not make a row for every two of them."""
+    rows = [(m, [m % 3, 7 + m % 3], [0.6, 0.8]) for m in range(300)]
+    unit = spark.createDataFrame(rows, "movie_id long, buckets array<int>, weights array<double>")
+    pairs = {tuple(r) for r in close_pair_candidates(unit).collect()}
+    assert pairs == {(m, s) for m in range(300) for s in [s for s in range(m % 3, 300, 3) if s != m][:10]}
+    in_parts = {tuple(r) for r in close_pair_candidates(unit, block=30).collect()}
+    assert pairs <= in_parts and len(in_parts) < 300 * 299 / 6
+    best = {(r.movie_id, r["rank"]): r.similar_id for r in close_items_top_k(unit).collect()}
+    assert len(best) == 3000 and {(m, s) for (m, _), s in best.items()} == pairs
+
+
 def test_approx_top10_recall(spark):
     folder = data_dir("sf0.01")
     exact = {(r.user_id, r.movie_id) for r in jobs.fixed_model_top10_candidates(spark, folder).collect()}
