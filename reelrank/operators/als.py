@@ -29,8 +29,9 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.factors import FactorModel, flatten_recommendations
+from reelrank.operators.factors import FactorModel, flatten_recommendations, nested_recommendations
 from reelrank.operators.ranking import global_rank
+from reelrank.operators.topk import top_k_by_dot
 from reelrank.session import checkpoint_dir, materialize
 
 RANK = 10
@@ -68,14 +69,14 @@ class FittedALS:
         return fitted.withColumnRenamed("id", "number").join(self._ids(side), "number").select(f"{side}_id", "features")
 
     def audiences(self, k: int) -> DataFrame:
-        """The ``k`` users with the highest predicted rating of every movie, as ``(movie_id, user_id)`` rows.
+        """The ``k`` users with the highest predicted rating of every movie, as ``(movie_id, user_id)`` rows; ties by user_id.
 
-        MLlib gives a list per movie; of users with equal scores at the end of a list it may pick any.
+        Movies take the users' place in the blocked scorer, which keeps ``k`` users per
+        movie and block; its lists are then flattened.
         """
-        rows = flatten_recommendations(self.model.recommendForAllItems(k), item="user_id", score="rating", key="movie_id")
-        for side in ("user", "movie"):
-            rows = rows.withColumnRenamed(f"{side}_id", "number").join(self._ids(side), "number").drop("number")
-        return rows.select("movie_id", "user_id")
+        best = top_k_by_dot(self.factors("movie"), self.factors("user"), k, user_col="movie_id", item_col="user_id")
+        lists = nested_recommendations(best, item="user_id", key="movie_id")
+        return flatten_recommendations(lists, item="user_id", key="movie_id").select("movie_id", "user_id")
 
 
 def id_numbers(train: DataFrame) -> DataFrame:

@@ -49,16 +49,15 @@ class FactorModel:
         return top_k_by_dot(self.users, self.items, k, seen=seen)
 
 
-def nested_recommendations(recs: DataFrame, score: str = "score") -> DataFrame:
-    """One row per user with an ordered ``array<struct<movie_id, score>>`` (best first).
+def nested_recommendations(recs: DataFrame, score: str = "score", item: str = "movie_id", key: str = "user_id") -> DataFrame:
+    """One row per ``key`` with an ordered ``array<struct<item, score>>`` (best first).
 
-    Lists hold at most k entries per user, so the collected array is bounded
+    Lists hold at most k entries per key, so the collected array is bounded
     by the top-k cut.
     """
-    entry = F.struct(F.col("rank"), F.col("movie_id"), F.col(score).alias("score"))
-    return recs.groupBy("user_id").agg(F.array_sort(F.collect_list(entry)).alias("_l")).select(
-        "user_id", F.transform("_l", lambda e: F.struct(e["movie_id"].alias("movie_id"),
-                                                         e["score"].alias("score"))).alias("recommendations"))
+    entry = F.struct(F.col("rank"), F.col(item), F.col(score).alias("score"))
+    return recs.groupBy(key).agg(F.array_sort(F.collect_list(entry)).alias("_l")).select(
+        key, F.transform("_l", lambda e: F.struct(e[item].alias(item), e["score"].alias("score"))).alias("recommendations"))
 
 
 def flatten_recommendations(nested: DataFrame, col: str = "recommendations", item: str = "movie_id",

@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -86,3 +88,11 @@ def test_audiences_are_the_users_with_the_highest_scores(spark):
     for r in model.items.collect():
         best = sorted(users, key=lambda u: -(users[u] @ np.array(r.features, float)))[:5]
         assert found[r.movie_id] == set(best)
+
+
+def test_users_with_equal_scores_enter_an_audience_by_id(spark):
+    numbers = spark.createDataFrame([("movie", 5, 1)] + [("user", 100 - n, n) for n in range(2, 42)], "side string, id long, number int")
+    users = spark.createDataFrame([(n, [1.0, 2.0 if n == 2 else 1.0]) for n in range(2, 42)], "id int, features array<float>")
+    movies = spark.createDataFrame([(1, [1.0, 1.0])], "id int, features array<float>")
+    fit = als.FittedALS(SimpleNamespace(userFactors=users, itemFactors=movies), numbers)
+    assert sorted(tuple(r) for r in fit.audiences(4).collect()) == [(5, 59), (5, 60), (5, 61), (5, 98)]
