@@ -67,18 +67,33 @@ def genre_rating_stats(clean: DataFrame, latest_movies: DataFrame) -> DataFrame:
     )
 
 
+#: Parts into which each movie's ratings are dealt when genres are joined to them.
+SHARES = 16
+
+
+def with_genres(clean: DataFrame, latest_movies: DataFrame) -> DataFrame:
+    """Ratings with the normalised genre list of their movie, null when it has none.
+
+    A popular movie can hold a tenth of all ratings.  They are dealt by user
+    among ``SHARES`` join keys, and the genre table, bounded by the catalogue,
+    is repeated for each.
+    """
+    share = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("_share")
+    genres = latest_movies.select("movie_id", normalised_genres("genres").alias("_genres")).select("*", share)
+    dealt = clean.withColumn("_share", F.pmod(F.xxhash64("user_id"), F.lit(SHARES)).cast("int"))
+    return dealt.join(genres, ["movie_id", "_share"], "left").drop("_share")
+
+
 def user_genre_affinity(clean: DataFrame, latest_movies: DataFrame, high: float = 4.0) -> DataFrame:
     """Per user and genre: ratings, mean, high ratings and the share of the user's ratings.
 
-    The genre table is bounded by the catalogue; the (user, genre)
-    aggregation combines a heavy user's rows inside each task.  Every rating
+    The (user, genre) aggregation combines a heavy user's rows inside each task.  Every rating
     also counts once under a null genre, which gives the user's total from
     the same pass.
     """
-    genres = latest_movies.select("movie_id", normalised_genres("genres").alias("_genres"))
     none = F.array().cast("array<string>")
     listed = F.array_append(F.coalesce("_genres", none), F.lit(None).cast("string"))
-    marked = clean.join(genres, "movie_id", "left").select("user_id", "rating", F.explode(listed).alias("genre"))
+    marked = with_genres(clean, latest_movies).select("user_id", "rating", F.explode(listed).alias("genre"))
     per = marked.groupBy("user_id", "genre").agg(
         F.count(F.lit(1)).alias("ratings"),
         F.avg("rating").alias("mean_rating"),

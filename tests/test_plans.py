@@ -51,3 +51,20 @@ def test_clean_ratings_shuffle_once(spark):
     ratings = spark.read.parquet(data_dir("sf0.001") + "/ratings.parquet")
     plan = clean_ratings(ratings)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_popular_movies_ratings_meet_its_genres_in_several_tasks(spark):
+    from reelrank.operators.stats import with_genres
+
+    ratings = spark.range(400).selectExpr("id AS user_id", "7L AS movie_id", "4.0D AS rating")
+    movies = spark.createDataFrame([(7, "Drama|Crime")], "movie_id long, genres string")
+    # Small tables would be broadcast; large ones are joined by key.
+    joined = with_genres(ratings.hint("merge"), movies).select("user_id", "_genres", F.spark_partition_id().alias("task"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = joined.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(rows) == 400 and all(sorted(r._genres) == ["crime", "drama"] for r in rows)
+    assert len({r.task for r in rows}) > 2
