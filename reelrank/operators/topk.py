@@ -5,11 +5,14 @@ pairs and ranking them in SQL would shuffle users x movies rows.  Instead
 both sides are cut into blocks: every (user block, movie block) pair meets
 in one cogroup task that scores the block with one matrix product and keeps
 only each user's best k.  With one movie block that is already the answer;
-with several, a ``WindowGroupLimit`` merge picks the best k of the per-block
-lists.
-
-Shuffle volume is users x movie_blocks + movies x user_blocks rows; task
-memory is one user block, one movie block and a bounded scoring chunk.
+with several, the block of the longest movie vectors comes first.  A score is
+at most the product of both lengths, so most users have their k best after it;
+only the others meet the remaining blocks, and a ``WindowGroupLimit`` merge
+picks the best k of the per-block lists.
+
+Shuffle volume is users + movies x user_blocks rows, and unsettled users x
+movie_blocks; task memory is one user block, one movie block and a bounded
+scoring chunk.
 Ties are broken by the movie id, ascending, exactly.
 """
 
@@ -19,11 +22,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.ranking import rank_within
-from reelrank.session import shuffle_partitions
+from reelrank.functions.vectors import squared_norm
+from reelrank.operators.ranking import global_rank, rank_within
+from reelrank.session import materialize, shuffle_partitions
 
 ITEMS_PER_BLOCK = 100000
 USERS_PER_BLOCK = 100000
@@ -112,6 +116,18 @@ def _best_above(scores: np.ndarray, lowest: np.ndarray, k: int, decimals: int |
     return rows[keep], cols[keep], pos[keep]
 
 
+def _without_direction(uids: np.ndarray, seen, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """User, movie and 0-based rank for users with a zero vector: all scores are 0, so the smallest unseen ``ids`` win."""
+    found = []
+    for row in range(len(uids)):
+        watched = [] if seen is None or seen[row] is None else seen[row]
+        near = ids[: k + len(watched)]
+        found.append(near[~np.isin(near, watched)][:k])
+    counts = [len(f) for f in found]
+    ranks = np.concatenate([np.arange(n) for n in counts])
+    return np.repeat(uids, counts), np.concatenate(found), ranks
+
+
 def _score_blocks(k: int, user_col: str, item_col: str, with_seen: bool, decimals: int | None = None):
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({user_col: pd.Series([], dtype="int64"), item_col: pd.Series([], dtype="int64"),
@@ -124,6 +140,16 @@ def _score_blocks(k: int, user_col: str, item_col: str, with_seen: bool, decimal
         users = np.stack(left["features"].to_numpy()).astype(np.float64)
         uids = left[user_col].to_numpy(dtype=np.int64)
         seen = left["_seen"].to_numpy() if with_seen else None
+        floor = left["_floor"].to_numpy(dtype=np.float64)
+        out = []
+        zero = ~users.any(axis=1)
+        if zero.any():
+            who, what, pos = _without_direction(uids[zero], None if seen is None else seen[zero], ids, k)
+            out.append(pd.DataFrame({user_col: who, item_col: what, "score": 0.0, "rank": (pos + 1).astype(np.int32)}))
+            users, uids, floor = users[~zero], uids[~zero], floor[~zero]
+            seen = None if seen is None else seen[~zero]
+            if not len(uids):
+                return out[0]
         slack = 0.0 if decimals is None else 10.0 ** -decimals
         longest = np.argsort(-np.linalg.norm(items, axis=1), kind="stable")
 
@@ -137,12 +163,13 @@ def _score_blocks(k: int, user_col: str, item_col: str, with_seen: bool, decimal
         kk = min(k, len(first))
         step = max(1, SCORE_CELLS // len(first))
         lowest = np.concatenate([_lowest_score(scores(slice(i, i + step), first), kk, slack) for i in range(0, len(uids), step)])
+        lowest = np.maximum(lowest, floor)
         depth = _depth_needed(users, items, longest, k, slack, lowest)
         # Users that need few movies come first, so whole chunks stay short.
         order = np.argsort(depth, kind="stable")
         users, uids, depth, lowest = users[order], uids[order], depth[order], lowest[order]
         seen = None if seen is None else seen[order]
-        out, start = [], 0
+        start = 0
         while start < len(uids):
             stop = min(len(uids), start + max(1, SCORE_CELLS // int(depth[start])))
             stop = min(stop, start + max(1, SCORE_CELLS // int(depth[stop - 1])))
@@ -212,7 +239,47 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, *, user_col: str =
                        F.count(F.when(F.col("_side") == 1, 1)).alias("i")).first()
     n_users, n_items = counts["u"], counts["i"]
     user_blocks, item_blocks = pairs_of_blocks(n_users, n_items, widest(spark), items_per_block, users_per_block)
+    shape = {"user_col": user_col, "item_col": item_col, "decimals": decimals}
+    if item_blocks == 1:
+        return _best_of_blocks(users, items, k, seen, user_blocks, item_blocks, **shape)
+    placed = global_rank(items.withColumn("_length", _length()), [F.col("_length").desc(), F.col(item_col)], "_place")
+    longest, others = (placed.where(side) for side in (F.col("_place") <= items_per_block, F.col("_place") > items_per_block))
+    user_blocks, _ = pairs_of_blocks(n_users, items_per_block, widest(spark), items_per_block, users_per_block)
+    best = materialize(_best_of_blocks(users, longest, k, seen, user_blocks, 1, **shape))
+    unsettled = materialize(unsettled_users(users, best, k, others.agg(F.max("_length")).first()[0], user_col, decimals))
+    n_unsettled = unsettled.count()
+    if n_unsettled:
+        blocks = pairs_of_blocks(n_unsettled, n_items - items_per_block, widest(spark), items_per_block, users_per_block)
+        seen = None if seen is None else seen.join(unsettled.select(user_col), user_col, "left_semi")
+        best = best.unionByName(_best_of_blocks(unsettled, others, k, seen, *blocks, **shape))
+    score = F.col("score") if decimals is None else F.round("score", decimals)
+    merged = rank_within(best.drop("rank"), [user_col], [score.desc(), F.col(item_col).asc()], k)
+    return merged.select(user_col, "rank", item_col, "score")
+
+
+def _length() -> Column:
+    return F.sqrt(squared_norm("features"))
+
+
+def unsettled_users(users: DataFrame, best: DataFrame, k: int, longest_left: float, user_col: str = "user_id",
+                    decimals: int | None = None) -> DataFrame:
+    """The ``users`` whose k best may include a vector that is not in ``best`` yet and at most ``longest_left`` long.
+
+    ``_floor`` is the score that such a vector must reach.
+    """
+    slack = 0.0 if decimals is None else 10.0 ** -decimals
+    reached = best.groupBy(user_col).agg(F.count(F.lit(1)).alias("_found"), F.min("score").alias("_kth"))
+    floor = F.when(F.col("_found") >= k, F.col("_kth") - slack - 1e-9 * F.abs("_kth")).otherwise(F.lit(float("-inf")))
+    return users.join(reached, user_col, "left").select(user_col, "features", floor.alias("_floor")).where(
+        F.col("_floor") <= _length() * longest_left * (1 + 1e-9))
+
+
+def _best_of_blocks(users: DataFrame, items: DataFrame, k: int, seen: DataFrame | None, user_blocks: int, item_blocks: int,
+                    *, user_col: str, item_col: str, decimals: int | None) -> DataFrame:
+    """The k best of every user in every block of ``items``, as far as they reach the user's ``_floor``, if there is one."""
     with_seen = seen is not None
+    if "_floor" not in users.columns:
+        users = users.withColumn("_floor", F.lit(float("-inf")))
     if with_seen:
         # A user's list holds distinct catalogue ids, so it is bounded by the catalogue size.
         lists = seen.select(user_col, item_col).groupBy(user_col).agg(F.collect_set(item_col).alias("_seen"))
@@ -228,14 +295,10 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, *, user_col: str =
         "_ib", F.pmod(F.xxhash64("_r_id"), F.lit(item_blocks)).cast("int")).withColumn(
         "_ub", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1).cast("int"))))
     schema = f"{user_col} bigint, {item_col} bigint, score double, rank int"
-    tasks = scoring_tasks(spark, user_blocks * item_blocks)
+    tasks = scoring_tasks(users.sparkSession, user_blocks * item_blocks)
     partial = (
         left.repartition(tasks, "_ub", "_ib").groupBy("_ub", "_ib")
         .cogroup(right.repartition(tasks, "_ub", "_ib").groupBy("_ub", "_ib"))
         .applyInPandas(_score_blocks(k, user_col, item_col, with_seen, decimals), schema)
     )
-    if item_blocks > 1:
-        score = F.col("score") if decimals is None else F.round("score", decimals)
-        partial = rank_within(partial.drop("rank"), [user_col], [score.desc(), F.col(item_col).asc()], k)
     return partial.select(user_col, "rank", item_col, "score")
-

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from reelrank.operators.similarity import all_items_top_k
-from reelrank.operators.topk import _depth_needed, pairs_of_blocks, top_k_by_dot
+from reelrank.operators.topk import _depth_needed, pairs_of_blocks, top_k_by_dot, unsettled_users
 
 
 def brute_top_k(users, items, k, seen=None):
@@ -106,3 +106,23 @@ def test_blocks_are_no_more_than_cores_need():
     # 30 blocks of movies keep every core busy, so all users stay in one block and no movie is copied.
     assert pairs_of_blocks(30, 30, 8, 1, 100) == (1, 30)
     assert pairs_of_blocks(2_400_000, 600_000, 200) == (34, 6)
+
+
+def test_users_settled_by_the_longest_vectors_meet_no_other_block(spark):
+    # A few long vectors hold everyone's best; user 0 has seen most of them, and user 1 has no direction.
+    draw = np.random.default_rng(9)
+    items = draw.random((400, 4)) + 0.5
+    items[::20] *= 50
+    users = draw.random((30, 4)) + 0.1
+    users[1] = 0
+    seen = {(0, m) for m in range(0, 400, 20) if m > 40} | {(1, 0), (1, 2)}
+    user_rows, item_rows = (spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], f"{name} long, features array<double>")
+                            for x, name in ((users, "user_id"), (items, "movie_id")))
+    got = top_k_by_dot(user_rows, item_rows, 5, seen=spark.createDataFrame(sorted(seen), "user_id long, movie_id long"), items_per_block=20)
+    lists = {}
+    for r in sorted(got.collect(), key=lambda r: (r.user_id, r["rank"])):
+        lists.setdefault(r.user_id, []).append(r.movie_id)
+    assert lists == brute_top_k(dict(enumerate(users)), dict(enumerate(items)), 5, seen)
+    long_only = top_k_by_dot(user_rows, item_rows.where("movie_id % 20 = 0"), 5, seen=spark.createDataFrame(sorted(seen), "user_id long, movie_id long"))
+    left = unsettled_users(user_rows, long_only, 5, float(np.linalg.norm(np.delete(items, np.s_[::20], axis=0), axis=1).max()))
+    assert sorted(r.user_id for r in left.collect()) == [0, 1]
