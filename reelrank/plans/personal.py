@@ -6,9 +6,10 @@ cosine between its unit vector and that profile, so it is high for movies
 whose genres, director and cast resemble what the user liked.  Users without
 liked movies get content score 0 and rank by the collaborative score alone.
 
-Everything is joins and aggregations on (user, bucket) keys: a profile has at
-most ``num_features`` rows per user, however many movies the user rated, and
-candidates are 10 per user.
+Movie vectors travel as arrays and are shuffled by user once; they are taken
+apart, summed and compared where the user's rows lie.  A profile has at most
+``num_features`` entries, however many movies the user rated, and candidates
+are 10 per user.
 """
 
 from __future__ import annotations
@@ -26,34 +27,34 @@ from reelrank.session import materialize
 LIKED = 4.0
 
 
-def taste_profiles(train: DataFrame, unit_long: DataFrame, liked: float = LIKED) -> DataFrame:
-    """``(user_id, bucket, weight)``: unit-length sum of the user's liked movies' vectors."""
+def taste_profiles(train: DataFrame, unit: DataFrame, liked: float = LIKED) -> DataFrame:
+    """``(user_id, profile)``: unit-length sum of the user's liked movies' vectors, a map from bucket to weight."""
     likes = train.where(F.col("rating") >= liked).select("user_id", "movie_id")
-    summed = likes.join(unit_long, "movie_id").groupBy("user_id", "bucket").agg(F.sum("weight").alias("_w"))
-    norms = summed.groupBy("user_id").agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_n"))
-    return summed.join(norms, "user_id").where(F.col("_n") > 0).select(
-        "user_id", "bucket", (F.col("_w") / F.col("_n")).alias("weight")
-    )
-
-
-def profile_scores(cands: DataFrame, profiles: DataFrame, unit_long: DataFrame) -> DataFrame:
+    vectors = likes.join(unit, "movie_id").select("user_id", "buckets", "weights").repartition("user_id")
+    terms = vectors.select("user_id", F.explode(F.arrays_zip("buckets", "weights")).alias("e")).select(
+        "user_id", F.col("e.buckets").alias("bucket"), F.col("e.weights").alias("weight"))
+    summed = terms.groupBy("user_id", "bucket").agg(F.sum("weight").alias("_w"))
+    profiles = summed.groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("bucket", "_w"))).alias("_sums"),
+        F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_n"))
+    return profiles.where(F.col("_n") > 0).select(
+        "user_id", F.transform_values("_sums", lambda _, w: w / F.col("_n")).alias("profile"))
+
+
+def profile_scores(cands: DataFrame, profiles: DataFrame, unit: DataFrame) -> DataFrame:
     """Cosine of every candidate to its user's profile; 0.0 without overlap or profile."""
-    terms = cands.select("user_id", "movie_id").join(unit_long, "movie_id")
-    dots = terms.join(profiles.withColumnRenamed("weight", "_p"), ["user_id", "bucket"]).groupBy(
-        "user_id", "movie_id"
-    ).agg(F.sum(F.col("weight") * F.col("_p")).alias("_s"))
-    return cands.join(dots, ["user_id", "movie_id"], "left").withColumn(
-        "content_score", F.coalesce(F.col("_s"), F.lit(0.0))
-    ).drop("_s")
+    products = F.zip_with("buckets", "weights", lambda b, w: w * F.coalesce(F.try_element_at("profile", b), F.lit(0.0)))
+    score = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+    return cands.join(unit, "movie_id", "left").join(profiles, "user_id", "left").withColumn(
+        "content_score", F.coalesce(score, F.lit(0.0))).drop("buckets", "weights", "profile")
 
 
 def personal_hybrid(model: FactorModel, movies: DataFrame, train: DataFrame, k: int = CANDIDATES,
                     cf_weight: float = hybrid.CF_WEIGHT, content_weight: float = hybrid.CONTENT_WEIGHT) -> DataFrame:
-    content = ContentModel(cleaning.clean_movies(movies))
-    unit_long = content.unit_long()
+    unit = ContentModel(cleaning.clean_movies(movies)).unit
     cands = materialize(candidates(model, k))
     scaled = hybrid.min_max_scale(cands)
-    scored = profile_scores(scaled, taste_profiles(train, unit_long), unit_long)
+    scored = profile_scores(scaled, taste_profiles(train, unit), unit)
     blended = hybrid.blend(scored, cf_weight, content_weight)
     ranked = rank_within(blended.drop("rank"), ["user_id"], hybrid.hybrid_order())
     return hybrid_output(ranked, movies)

@@ -8,7 +8,7 @@ import pytest
 from reelrank.operators.cleaning import clean_movies
 from reelrank.operators.factors import FactorModel
 from reelrank.operators.tfidf import ContentModel
-from reelrank.plans.personal import personal_hybrid
+from reelrank.plans.personal import personal_hybrid, profile_scores, taste_profiles
 from reelrank.sources.schemas import MOVIES
 
 T0 = dt.datetime(2020, 1, 1)
@@ -45,3 +45,15 @@ def test_content_score_is_cosine_to_the_liked_profile(spark):
         cf_norm = 0.5 if hi == lo else (r.cf_score - lo) / (hi - lo)
         assert r.hybrid_score == pytest.approx(0.7 * cf_norm + 0.3 * r.content_score, abs=1e-12)
     assert all(r.content_score == 0.0 for r in out if r.user_id == 6)  # no train rows, no profile
+
+
+def test_liked_movies_are_shuffled_by_user_not_by_term(spark):
+    train = spark.createDataFrame([(u, m, 5.0) for u in range(5) for m in range(5)], "user_id long, movie_id long, rating double")
+    unit = spark.createDataFrame([(m, [m, 9], [0.6, 0.8]) for m in range(5)], "movie_id long, buckets array<int>, weights array<double>")
+    cands = spark.createDataFrame([(u, m, 1.0) for u in range(6) for m in (1, 7)], "user_id long, movie_id long, cf_score double")
+    scored = profile_scores(cands, taste_profiles(train, unit), unit)
+    exchanges = [x for x in scored._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in x]
+    assert exchanges and not any("bucket" in x.split("hashpartitioning")[1] for x in exchanges)
+    got = {(r.user_id, r.movie_id): r.content_score for r in scored.collect()}
+    norm = np.sqrt(5 * 0.6**2 + 4.0**2)
+    assert got == pytest.approx({(u, m): (0.36 + 0.8 * 4.0) / norm if u < 5 and m == 1 else 0.0 for u in range(6) for m in (1, 7)})
